@@ -5,26 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session.
-
-    Reads ``spark.checkpoint.dir`` (or the folder already set on the context)
-    and fails when neither is set: lineage is only ever cut into shared
-    storage that survives the loss of an executor.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+from feeshare.sources.workspace import checkpoint_dir
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

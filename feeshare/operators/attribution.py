@@ -144,13 +144,15 @@ def in_eth(fees: DataFrame) -> DataFrame:
     )
 
 
-RANK_ORDER = [F.col("fee_per_contract").desc_nulls_last(), F.col("contract").asc_nulls_last()]
+def rank_order() -> list:
+    """Fee descending, nulls last, ties by address."""
+    return [F.col("fee_per_contract").desc_nulls_last(), F.col("contract").asc_nulls_last()]
 
 
 def rank_contracts(fees: DataFrame, k: int | None = 10_000) -> DataFrame:
     """Contracts by total fee in ETH, descending, nulls last, ties by address;
     the first ``k`` (all when ``k`` is None)."""
-    out = ranked(in_eth(fees), RANK_ORDER, k, "rank")
+    out = ranked(in_eth(fees), rank_order(), k, "rank")
     return out.select(
         "rank", "contract", "l1_fee_per_contract_eth", "l2_fee_per_contract_eth", "fee_per_contract"
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeshare.functions.rows import comparable_row
 from feeshare.sources.ledger import in_range
 
 
@@ -48,7 +49,7 @@ def audit_block_coverage(tables: dict[str, DataFrame], start: int, end: int) ->
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values occurring in more than one row; ``identical`` when all the
     rows are equal in every column."""
-    row = F.struct(*[F.col(c) for c in df.columns])
+    row = comparable_row(df)
     return (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("occurrences"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))

@@ -46,13 +46,48 @@ def resolve_candidates(candidates: DataFrame, responses: DataFrame) -> DataFrame
     return candidates.join(latest_responses(responses), "contract", "left")
 
 
-def parse_label_responses(candidates: DataFrame, responses: DataFrame) -> DataFrame:
-    """One name per candidate (``position, contract, names``)."""
+def name_list(candidates: DataFrame, responses: DataFrame) -> DataFrame:
+    """One name per candidate with the request it came from
+    (``position, contract, names, request_id``)."""
     r = resolve_candidates(candidates, responses)
     names = F.when(F.col("status_code") == 200, name_tag(F.col("body"))).when(
         F.col("status_code").isNotNull(), F.lit(ERROR)
     )
-    return r.select("position", "contract", names.alias("names"))
+    return r.select("position", "contract", names.alias("names"), "request_id")
+
+
+def parse_label_responses(candidates: DataFrame, responses: DataFrame) -> DataFrame:
+    """One name per candidate (``position, contract, names``)."""
+    return name_list(candidates, responses).select("position", "contract", "names")
+
+
+def refresh_name_list(candidates: DataFrame, existing: DataFrame, newer: DataFrame) -> DataFrame:
+    """Upsert newer responses into an existing name list.
+
+    ``existing`` is a stored name list (text columns, as read back from its
+    CSV, including ``request_id``); ``newer`` holds only responses not seen
+    when it was built.  Per candidate, the entry from the larger request id
+    wins, so the result equals a lookup over all responses without resolving
+    the old ones again.
+    """
+    old = existing.select(
+        F.col("contract"),
+        F.col("names").alias("_old_names"),
+        F.col("request_id").cast("bigint").alias("_old_request"),
+    )
+    fresh = name_list(candidates, newer).where(F.col("request_id").isNotNull()).select(
+        "contract", F.col("names").alias("_new_names"), F.col("request_id").alias("_new_request")
+    )
+    merged = candidates.select("position", "contract").join(old, "contract", "left").join(fresh, "contract", "left")
+    take_new = F.col("_new_request").isNotNull() & (
+        F.col("_old_request").isNull() | (F.col("_new_request") > F.col("_old_request"))
+    )
+    return merged.select(
+        "position",
+        "contract",
+        F.when(take_new, F.col("_new_names")).otherwise(F.col("_old_names")).alias("names"),
+        F.when(take_new, F.col("_new_request")).otherwise(F.col("_old_request")).alias("request_id"),
+    )
 
 
 def attach_labels(ranking: DataFrame, labels: DataFrame) -> DataFrame:

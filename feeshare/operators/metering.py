@@ -19,7 +19,12 @@ def storage_update_counts(payloads: DataFrame, start: int | None = None, end: in
     """Storage writes per block and normalized contract, from each block's
     state update; contracts whose entries sum to 0 (nonce-only diffs) give no
     row."""
-    updates = block_state_updates(payloads, start, end)
+    return count_storage_writes(block_state_updates(payloads, start, end))
+
+
+def count_storage_writes(updates: DataFrame) -> DataFrame:
+    """``storage_update_counts`` from chosen state updates (one row per block
+    with parsed ``diffs``)."""
     diffs = updates.select("block_number", F.explode("diffs").alias("d"))
     return (
         diffs.groupBy("block_number", F.col("d.address").alias("contract"))

@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeshare.functions.addresses import normalized, padded
+from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP
 from feeshare.functions.ranking import global_positions
 from feeshare.operators import attribution, audits, calltree, insights, labels
+from feeshare.plans import loads
 from feeshare.plans.ledger import Ledger
 from feeshare.sources import ledger as src
+from feeshare.sources import schemas, stage
+from feeshare.sources.lookup_csv import read_lookup_csv as read_lookup_csv_file
+from feeshare.sources.report_csv import read_report_csv
+from feeshare.sources.workspace import work_folder
 
 DEFAULT_K = 10_000
 DEFAULT_LABEL_N = 1000
@@ -177,7 +183,7 @@ def gas_weight_sensitivity(spark: SparkSession, folder: str, prices=SENSITIVITY_
         )
         tops = top if tops is None else tops.unionByName(top)
     everyone = attribution.in_eth(base.fees_per_contract)
-    base_ranks = global_positions(everyone, attribution.RANK_ORDER, "base_rank").select("contract", "base_rank")
+    base_ranks = global_positions(everyone, attribution.rank_order(), "base_rank").select("contract", "base_rank")
     return tops.join(base_ranks, "contract", "left").select(
         "gas_per_step", "gas_per_diff", "contract", "rank", "fee_per_contract", "base_rank"
     )
@@ -364,3 +370,145 @@ def transaction_call_summary(spark: SparkSession, folder: str) -> DataFrame:
 def tx_steps_reconciliation(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     ledger = Ledger(spark, folder, start, end)
     return insights.tx_steps_reconciliation(ledger.transactions, ledger.prepared)
+
+
+# Persisted stages ----------------------------------------------------------
+#
+# These jobs write.  Run from a folder of ledger tables, they work in a new
+# folder under the session's checkpoint folder, so each run starts from empty
+# stage tables.
+
+STAGE_RANGES = ((1, 150), (100, 200))
+MERGE_RANGES = ((1, 150), (100, 200), (1, 50))
+RELOAD_CUTOFF = "2023-12-05 00:00:00"
+
+
+def _workspace(spark: SparkSession, purpose: str) -> loads.Workspace:
+    return loads.Workspace(work_folder(spark, purpose))
+
+
+def exclusive_steps_load(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Load a range of calls into a new step stage; the stage's rows of the
+    range."""
+    ledger = _ranged(spark, folder, start, end)
+    return loads.exclusive_steps_load(spark, ledger.traces, _workspace(spark, "steps"), ledger.start, ledger.end)
+
+
+def storage_diffs_load(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Load a range of stored state updates into a new storage stage."""
+    ledger = _ranged(spark, folder, start, end)
+    return loads.storage_diffs_load(spark, ledger.payloads, _workspace(spark, "storage"), ledger.start, ledger.end)
+
+
+def reload_failed_blocks(spark: SparkSession, folder: str, start=None, end=None, cutoff: str = RELOAD_CUTOFF) -> DataFrame:
+    """Load with the fetches made before ``cutoff`` (UTC), then reload the
+    failed and superseded blocks from all fetches."""
+    ledger = _ranged(spark, folder, start, end)
+    ws = _workspace(spark, "reload")
+    early = ledger.payloads.where(F.col("fetched_at") < F.to_timestamp(F.lit(cutoff)))
+    loads.storage_diffs_load(spark, early, ws, ledger.start, ledger.end)
+    return loads.reload_failed_blocks(spark, ledger.payloads, ws, ledger.start, ledger.end)
+
+
+def append_block_range(spark: SparkSession, folder: str, ranges=STAGE_RANGES) -> DataFrame:
+    """Load each range in turn into one new step stage; the whole stage."""
+    ledger = Ledger(spark, folder)
+    ws = _workspace(spark, "append")
+    for start, end in ranges:
+        loads.exclusive_steps_load(spark, ledger.traces, ws, start, end)
+    return stage.read_stage(spark, ws.steps, schemas.STEP_STAGE)
+
+
+def replace_table(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Write the block fees of the whole span under a name, then replace them
+    with those of ``[start, end]`` (default: the first half of the span)."""
+    lo, hi = Ledger(spark, folder).span()
+    if start is None or end is None:
+        start, end = lo, lo + (hi - lo) // 2
+    path = f"{work_folder(spark, 'tables')}/block_fee"
+    stage.replace_table(Ledger(spark, folder, lo, hi).block_fees, path)
+    return stage.replace_table(Ledger(spark, folder, start, end).block_fees, path)
+
+
+def fee_report_tables(spark: SparkSession, folder: str, start=None, end=None, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:
+    """Load both stages for a range, then build the derived tables; fees per
+    contract."""
+    ledger = _ranged(spark, folder, start, end)
+    ws = _workspace(spark, "report-tables")
+    loads.exclusive_steps_load(spark, ledger.traces, ws, ledger.start, ledger.end)
+    loads.storage_diffs_load(spark, ledger.payloads, ws, ledger.start, ledger.end)
+    return loads.fee_report_tables(spark, ledger.txs, ws, ledger.start, ledger.end, gas_per_step, gas_per_diff)
+
+
+def merge_fee_cells(spark: SparkSession, folder: str, ranges=MERGE_RANGES) -> DataFrame:
+    """Merge the fee cells of each range in turn into one new fee table."""
+    ws = _workspace(spark, "fee-cells")
+    out = None
+    for start, end in ranges:
+        out = loads.merge_fee_cells(spark, Ledger(spark, folder, start, end).fee_cells, ws, start, end)
+    return out
+
+
+def _label_list(spark: SparkSession, folder: str, n: int):
+    ledger = Ledger(spark, folder)
+    ws = _workspace(spark, "labels")
+    return ledger, ws, loads.label_lookup(ledger.ranking(DEFAULT_K), ledger.label_responses, ws.name_list(1), n)
+
+
+def label_lookup(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """Write the name list of the top ``n`` contracts; its rows."""
+    _, _, names = _label_list(spark, folder, n)
+    return names.select("position", "contract", "names")
+
+
+def read_lookup_csv(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """The written name list read back as text, by header name."""
+    _, ws, _ = _label_list(spark, folder, n)
+    return read_lookup_csv_file(spark, ws.name_list(1))
+
+
+def refresh_labels(spark: SparkSession, folder: str, cutoff=None, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """A name list from the responses fetched before ``cutoff`` (default: the
+    median fetch time), refreshed with all later responses."""
+    ledger = Ledger(spark, folder)
+    responses = ledger.label_responses
+    if cutoff is None:
+        cutoff_at = responses.select(F.percentile_approx("fetched_at", 0.5, 100_000).alias("c")).first()["c"]
+    else:
+        cutoff_at = cutoff
+    cut = F.lit(cutoff_at).cast("timestamp")
+    ranking = ledger.ranking(DEFAULT_K)
+    ws = _workspace(spark, "labels")
+    loads.label_lookup(ranking, responses.where(F.col("fetched_at") < cut), ws.name_list(1), n)
+    newer = responses.where(F.col("fetched_at") >= cut)
+    merged = loads.refresh_labels(ranking, ws.name_list(1), newer, ws.name_list(2), n)
+    return merged.select("position", "contract", "names")
+
+
+def fee_report(spark: SparkSession, folder: str, start=None, end=None, version=1, k: int = DEFAULT_K) -> DataFrame:
+    """The labelled ranking of a range, written as a report in a new
+    workspace, with the fee conservation audit and failed blocks recorded
+    beside it."""
+    return _fee_report_run(spark, folder, start, end, version, k).report
+
+
+def _fee_report_run(spark, folder, start, end, version, k) -> loads.ReportRun:
+    ledger = _ranged(spark, folder, start, end)
+    return loads.fee_report(
+        spark,
+        ledger.traces,
+        ledger.txs,
+        ledger.payloads,
+        ledger.label_responses,
+        _workspace(spark, "report"),
+        ledger.start,
+        ledger.end,
+        version,
+        k,
+    )
+
+
+def export_report_csv(spark: SparkSession, folder: str, version=1) -> DataFrame:
+    """Run the report and read its CSV file back as text."""
+    run = _fee_report_run(spark, folder, None, None, version, DEFAULT_K)
+    return read_report_csv(spark, run.report_file)

@@ -41,6 +41,25 @@ class Ledger:
         self.gas_per_step = gas_per_step
         self.gas_per_diff = gas_per_diff
 
+    @classmethod
+    def from_frames(
+        cls,
+        spark: SparkSession,
+        traces: DataFrame | None = None,
+        txs: DataFrame | None = None,
+        payloads: DataFrame | None = None,
+        start: int | None = None,
+        end: int | None = None,
+        **prices,
+    ) -> "Ledger":
+        """A ledger over frames already in hand (raw-table schemas) instead of
+        a folder."""
+        ledger = cls(spark, "", start, end, **prices)
+        for name, df in (("traces", traces), ("txs", txs), ("payloads", payloads)):
+            if df is not None:
+                ledger.__dict__[name] = df
+        return ledger
+
     def table(self, name: str) -> DataFrame:
         return src.read_table(self.spark, self.folder, name)
 

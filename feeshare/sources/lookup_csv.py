@@ -22,8 +22,12 @@ CSV_OPTIONS = {
 
 
 def write_lookup_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder at ``path`` (one file; lookups are small)."""
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    """Write a headed CSV folder at a new ``path``, as one file in row order
+    of ``position`` (lookups are bounded by the candidate count)."""
+    out = df.coalesce(1)
+    if "position" in df.columns:
+        out = out.sortWithinPartitions(F.col("position").cast("bigint"))
+    out.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, columns=("position", "contract", "names")) -> DataFrame:
