@@ -27,9 +27,9 @@ DEFAULT_K = 10_000
 DEFAULT_LABEL_N = 1000
 
 
-def _ranged(spark: SparkSession, folder: str, start=None, end=None) -> Ledger:
+def _ranged(spark: SparkSession, folder: str, start=None, end=None, span_of: str = "traces") -> Ledger:
     if start is None or end is None:
-        lo, hi = Ledger(spark, folder).span()
+        lo, hi = Ledger(spark, folder).span(span_of)
         start = lo if start is None else start
         end = hi if end is None else end
     return Ledger(spark, folder, start, end)
@@ -280,7 +280,7 @@ def audit_fee_conservation(spark: SparkSession, folder: str, start=None, end=Non
 
 
 def failed_blocks(spark: SparkSession, folder: str, start=None, end=None, batch: int = 100) -> DataFrame:
-    ledger = _ranged(spark, folder, start, end)
+    ledger = _ranged(spark, folder, start, end, span_of="state_payloads")
     return audits.failed_blocks(spark, ledger.fetch_outcomes, ledger.start, ledger.end, batch)
 
 
@@ -396,14 +396,14 @@ def exclusive_steps_load(spark: SparkSession, folder: str, start=None, end=None)
 
 def storage_diffs_load(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Load a range of stored state updates into a new storage stage."""
-    ledger = _ranged(spark, folder, start, end)
+    ledger = _ranged(spark, folder, start, end, span_of="state_payloads")
     return loads.storage_diffs_load(spark, ledger.payloads, _workspace(spark, "storage"), ledger.start, ledger.end)
 
 
 def reload_failed_blocks(spark: SparkSession, folder: str, start=None, end=None, cutoff: str = RELOAD_CUTOFF) -> DataFrame:
     """Load with the fetches made before ``cutoff`` (UTC), then reload the
     failed and superseded blocks from all fetches."""
-    ledger = _ranged(spark, folder, start, end)
+    ledger = _ranged(spark, folder, start, end, span_of="state_payloads")
     ws = _workspace(spark, "reload")
     early = ledger.payloads.where(F.col("fetched_at") < F.to_timestamp(F.lit(cutoff)))
     loads.storage_diffs_load(spark, early, ws, ledger.start, ledger.end)

@@ -187,8 +187,11 @@ class Ledger:
             other.__dict__[name] = getattr(self, name)
         return other
 
-    def span(self) -> tuple[int, int]:
-        """The block range of the chain's calls, for jobs whose range is not
-        given."""
-        lo, hi = src.block_span(self.traces.where(F.col("chain_id") == F.lit(self.chain)))
+    def span(self, table: str = "traces") -> tuple[int, int]:
+        """The block range of a raw table (of the chain's rows where the table
+        has a chain), for jobs whose range is not given."""
+        df = self.traces if table == "traces" else self.txs if table == "txs" else self.table(table)
+        if "chain_id" in df.columns:
+            df = df.where(F.col("chain_id") == F.lit(self.chain))
+        lo, hi = src.block_span(df)
         return int(lo or 1), int(hi or 0)
