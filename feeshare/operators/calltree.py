@@ -9,7 +9,7 @@ transaction index, so trees never cross transactions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeshare.functions import paths
@@ -21,12 +21,14 @@ PREPARED_COLUMNS = ["trace_id", "block_number", "path", "tx_hash", "trace_type",
 EXCLUSIVE_COLUMNS = ["trace_id", "block_number", "tx_hash", "trace_type", "caller", "contract", "function", "steps", "individual_steps"]
 
 
+TX = "_tx"
+
+
 def _rows_by_id(scanned: DataFrame) -> DataFrame:
     """One row per call id with its lowest and highest full row.
 
     Equal bounds mean every copy of the id is identical; different bounds mean
-    a conflicting id.  The aggregate deduplicates map-side, so repeated blocks
-    cost no extra shuffle.
+    a conflicting id.
     """
     row = F.struct(*[F.col(c) for c in SCAN_COLUMNS])
     return scanned.groupBy("trace_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
@@ -37,6 +39,40 @@ def conflicting_ids(scanned: DataFrame) -> DataFrame:
     return _rows_by_id(scanned).where(~F.col("lo").eqNullSafe(F.col("hi"))).select("trace_id")
 
 
+def prepared_by_transaction(scanned: DataFrame) -> DataFrame:
+    """``prepare_traces`` with the transaction id kept in ``_tx`` and the rows
+    hash-partitioned by it.
+
+    A call's parent and children share its transaction, so one shuffle by
+    transaction serves de-duplication, the quarantine of transactions with a
+    conflicting id (a window over the transaction) and, downstream, the
+    children sums of ``exclusive_steps``.  The size of a transaction's tree is
+    capped by the chain's per-transaction step limit, so no partition key
+    grows with the data.
+    """
+    row = F.struct(*[F.col(c) for c in SCAN_COLUMNS])
+    by_id = (
+        scanned.withColumn(TX, paths.transaction_id("trace_id"))
+        .repartition(TX)
+        .groupBy(TX, "trace_id")
+        .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    )
+    conflict = (~F.col("lo").eqNullSafe(F.col("hi"))).cast("int")
+    flagged = by_id.withColumn("_bad", F.max(conflict).over(Window.partitionBy(TX)))
+    return flagged.where(F.col("_bad") == 0).select(
+        TX,
+        "trace_id",
+        "lo.block_number",
+        paths.path("trace_id").alias("path"),
+        "lo.tx_hash",
+        "lo.trace_type",
+        "lo.caller",
+        normalized("lo.contract").alias("contract"),
+        "lo.function",
+        F.coalesce(F.col("lo.steps"), F.lit(0)).cast("bigint").alias("steps"),
+    )
+
+
 def prepare_traces(scanned: DataFrame) -> DataFrame:
     """Validated calls of a scan: one row per call id.
 
@@ -45,25 +81,7 @@ def prepare_traces(scanned: DataFrame) -> DataFrame:
     out (see ``quarantine_traces``).  ``steps`` null becomes 0, the id is split
     into ``path`` and the contract is normalized.
     """
-    by_id = _rows_by_id(scanned)
-    bad_tx = (
-        by_id.where(~F.col("lo").eqNullSafe(F.col("hi")))
-        .select(paths.transaction_id("trace_id").alias("_tx"))
-        .distinct()
-    )
-    rows = by_id.where(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
-    kept = rows.withColumn("_tx", paths.transaction_id("trace_id")).join(bad_tx, "_tx", "left_anti")
-    return kept.select(
-        "trace_id",
-        "block_number",
-        paths.path("trace_id").alias("path"),
-        "tx_hash",
-        "trace_type",
-        "caller",
-        normalized("contract").alias("contract"),
-        "function",
-        F.coalesce(F.col("steps"), F.lit(0)).cast("bigint").alias("steps"),
-    )
+    return prepared_by_transaction(scanned).select(*PREPARED_COLUMNS)
 
 
 def quarantine_traces(scanned: DataFrame) -> DataFrame:
@@ -120,21 +138,38 @@ def exclusive_steps(prepared: DataFrame) -> DataFrame:
     """Every prepared call with ``individual_steps``: its steps minus the
     summed steps of its direct children.
 
-    Children are summed per candidate parent (partial sums map-side) and
-    joined back on the exact id, so ``10_1`` never collects ``10_10_0``.  A
-    candidate that is not a prepared call simply finds no match, which is what
-    makes orphans roots.  Results are not clamped.
+    Each call contributes two records keyed within its transaction: itself
+    under its own id, and its steps under its candidate parent's id.  One
+    aggregate per (transaction, id) then holds the call and its children's
+    sum; keys without a call (missing parents) are dropped, which makes
+    orphans roots.  Matching is on the exact id, so ``10_1`` never collects
+    ``10_10_0``.  Results are not clamped.  Given ``prepared_by_transaction``
+    output the aggregate reuses its partitioning and adds no shuffle.
     """
-    children = (
-        _with_candidate(prepared)
-        .where(F.col("_candidate").isNotNull())
-        .groupBy(F.col("_candidate").alias("trace_id"))
-        .agg(F.sum("steps").alias("_children"))
+    if TX not in prepared.columns:
+        prepared = prepared.withColumn(TX, paths.transaction_id("trace_id"))
+    p = F.col("path")
+    call = F.struct(*[F.col(c) for c in PREPARED_COLUMNS])
+    call_type = prepared.select(call.alias("c")).schema["c"].dataType
+    own = F.struct(
+        F.col("trace_id").alias("key"),
+        call.alias("call"),
+        F.lit(0).cast("bigint").alias("child_steps"),
     )
-    return (
-        prepared.join(children, "trace_id", "left")
-        .withColumn("individual_steps", (F.col("steps") - F.coalesce(F.col("_children"), F.lit(0))).cast("bigint"))
-        .select(*EXCLUSIVE_COLUMNS)
+    as_child = F.struct(
+        paths.candidate_parent(p).alias("key"),
+        F.lit(None).cast(call_type).alias("call"),
+        F.col("steps").alias("child_steps"),
+    )
+    roles = F.when(paths.links_to_parent(p), F.array(own, as_child)).otherwise(F.array(own))
+    records = prepared.select(TX, F.explode(roles).alias("r"))
+    per_key = records.groupBy(TX, F.col("r.key").alias("_key")).agg(
+        F.first("r.call", ignorenulls=True).alias("call"),
+        F.sum("r.child_steps").alias("_children"),
+    )
+    return per_key.where(F.col("call").isNotNull()).select(
+        *[F.col(f"call.{c}").alias(c) for c in EXCLUSIVE_COLUMNS if c != "individual_steps"],
+        (F.col("call.steps") - F.col("_children")).cast("bigint").alias("individual_steps"),
     )
 
 

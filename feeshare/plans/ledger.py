@@ -89,13 +89,17 @@ class Ledger:
     def scanned_traces(self) -> DataFrame:
         return src.scan_traces(self.traces, self.start, self.end, self.chain)
 
+    @cached_property
+    def prepared_by_transaction(self) -> DataFrame:
+        return calltree.prepared_by_transaction(self.scanned_traces)
+
     @cached_property
     def prepared(self) -> DataFrame:
-        return calltree.prepare_traces(self.scanned_traces)
+        return self.prepared_by_transaction.select(*calltree.PREPARED_COLUMNS)
 
     @cached_property
     def exclusive(self) -> DataFrame:
-        return calltree.exclusive_steps(self.prepared)
+        return calltree.exclusive_steps(self.prepared_by_transaction)
 
     # Transactions ---------------------------------------------------------
     @cached_property
@@ -179,7 +183,7 @@ class Ledger:
         """The same tables under other gas prices (raw tables are shared)."""
         other = Ledger(self.spark, self.folder, self.start, self.end, self.chain, gas_per_step, gas_per_diff)
         for name in (
-            "traces", "txs", "payloads", "scanned_traces", "prepared", "exclusive", "scanned_txs",
+            "traces", "txs", "payloads", "scanned_traces", "prepared_by_transaction", "prepared", "exclusive", "scanned_txs",
             "transactions", "flat_builtins", "builtin_gas", "block_fees", "payloads_in_range",
             "storage_counts", "steps_per_contract_block", "diffs_per_contract_block", "merged_usage",
             "block_usage",

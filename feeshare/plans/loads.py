@@ -131,7 +131,7 @@ def exclusive_steps_load(
     ``batch``-block range).  Returns the stage's rows of the range.
     """
     scanned = src.scan_traces(traces, start, end)
-    rows = calltree.exclusive_steps(calltree.prepare_traces(scanned)).select(*schemas.STEP_STAGE.fieldNames())
+    rows = calltree.exclusive_steps(calltree.prepared_by_transaction(scanned)).select(*schemas.STEP_STAGE.fieldNames())
     stage.replace_blocks(spark, rows, ws.steps, schemas.STEP_STAGE, start, end)
     stage.replace_blocks(spark, calltree.quarantine_traces(scanned), ws.quarantine, QUARANTINE, start, end)
     refused = src.in_range(stage.read_stage(spark, ws.quarantine, QUARANTINE), start, end)

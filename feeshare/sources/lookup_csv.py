@@ -20,6 +20,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Read a quoted empty field as this marker, then turn it back into "", so it
+# stays apart from the unquoted empty field that stands for null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 
 def write_lookup_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder at a new ``path``, as one file in row order
@@ -38,6 +42,12 @@ def read_lookup_csv(spark: SparkSession, path: str, columns=("position", "contra
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+
+    def text(c: str):
+        v = F.col(f"`{c}`").cast("string")
+        return F.when(v == F.lit(_EMPTY_MARK), F.lit("")).otherwise(v).alias(c)
+
+    return df.select(*[text(c) for c in columns])

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeshare.sources.lookup_csv import CSV_OPTIONS
+from feeshare.sources.lookup_csv import CSV_OPTIONS, read_lookup_csv
 from feeshare.sources.stage import _hadoop_path, remove_own_folder
 
 REPORT_COLUMNS = (
@@ -68,5 +68,4 @@ def export_report_csv(report: DataFrame, folder: str, version) -> str:
 
 def read_report_csv(spark, path: str) -> DataFrame:
     """The report file read back as text columns."""
-    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in REPORT_COLUMNS])
+    return read_lookup_csv(spark, path, REPORT_COLUMNS)
