@@ -18,17 +18,25 @@ from feeshare.sources.schemas import STATE_UPDATE_DOCUMENT
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    doc = F.from_json("payload", STATE_UPDATE_DOCUMENT)
-    diffs = doc.getField("state_diff").getField("storage_diffs")
+    # The document is parsed once into a column; validity and diffs are then
+    # read from that column rather than re-parsing the text per expression.
+    docs = payloads.select(
+        "fetch_id",
+        "block_number",
+        "fetched_at",
+        F.col("payload").isNotNull().alias("fetched"),
+        F.from_json("payload", STATE_UPDATE_DOCUMENT).getField("state_diff").getField("storage_diffs").alias("_diffs"),
+    )
+    diffs = F.col("_diffs")
     well_formed = F.forall(
         diffs, lambda d: d.getField("address").isNotNull() & d.getField("storage_entries").isNotNull()
     )
-    valid = F.coalesce(F.col("payload").isNotNull() & diffs.isNotNull() & well_formed, F.lit(False))
-    return payloads.select(
+    valid = F.coalesce(F.col("fetched") & diffs.isNotNull() & well_formed, F.lit(False))
+    return docs.select(
         "fetch_id",
         "block_number",
         "fetched_at",
-        F.col("payload").isNotNull().alias("fetched"),
+        "fetched",
         valid.alias("valid"),
         F.when(valid, diffs).alias("raw_diffs"),
     )
@@ -63,10 +71,12 @@ def block_state_updates(payloads: DataFrame, start: int | None = None, end: int
     """
     payloads = in_range(payloads, start, end)
     parsed = parse_state_updates(payloads) if not raw else _parsed(payloads).withColumnRenamed("raw_diffs", "diffs")
-    order = F.struct("fetched_at", "fetch_id")
+    # Invalid fetches get a null ordering, which max_by skips; filtering them
+    # out first would be pushed below the parse and repeat it per condition.
+    order = F.when(F.col("valid"), F.struct("fetched_at", "fetch_id"))
     return (
-        parsed.where("valid")
-        .groupBy("block_number")
-        .agg(F.max_by(F.struct("fetch_id", "fetched_at", "diffs"), order).alias("u"))
+        parsed.groupBy("block_number")
+        .agg(F.max_by(F.struct("fetch_id", "fetched_at", "diffs"), order).alias("u"), F.max(order).alias("_best"))
+        .where(F.col("_best").isNotNull())
         .select("block_number", "u.fetch_id", "u.fetched_at", "u.diffs")
     )
