@@ -37,6 +37,12 @@ def builtin_weight(name: Column | str, weights: dict | None = None) -> Column:
     return F.element_at(F.create_map(*pairs), name)
 
 
+PRICE_TYPE = "decimal(12,6)"
+
+
 def exact(value) -> Column:
-    """A price as an exact decimal literal (0.01 stays 0.01, not a float)."""
+    """A price as an exact decimal (0.01 stays 0.01, not a float); a column
+    is taken as it is."""
+    if isinstance(value, Column):
+        return value
     return F.lit(Decimal(str(value)))

@@ -16,10 +16,12 @@ decimals.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP, exact
+from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP, PRICE_TYPE, exact
 from feeshare.functions.ranking import ranked
 
 WEI_PER_ETH = 1e18
@@ -42,6 +44,7 @@ def merge_usage(steps: DataFrame, diffs: DataFrame) -> DataFrame:
 def block_usage(usage: DataFrame, fees: DataFrame) -> DataFrame:
     """Merged usage with block totals, the number of contracts that wrote
     storage and the block fee; blocks without a fee row are dropped."""
+    usage = usage.select("block_number", "contract", "steps_per_contract", "diffs_per_contract")
     totals = usage.groupBy("block_number").agg(
         F.sum("steps_per_contract").cast("bigint").alias("steps_per_block"),
         F.sum("diffs_per_contract").cast("bigint").alias("diffs_per_block"),
@@ -133,6 +136,55 @@ def fees_per_contract(cells: DataFrame) -> DataFrame:
     )
 
 
+def fees_under_prices(usage: DataFrame, gas: DataFrame, prices) -> DataFrame:
+    """Fees per contract under each ``(gas_per_step, gas_per_diff)`` pair.
+
+    The pairs are a parameter, not data: every block-usage row is repeated
+    once per pair (a generator, not a join) and one aggregate by pair and
+    contract gives all totals, so the usage is read and shuffled once however
+    many pairs are priced.  Gas stays exact, so each pair's amounts equal a
+    run with that pair alone."""
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(float(step)).alias("gas_per_step"),
+                    F.lit(float(diff)).alias("gas_per_diff"),
+                    F.lit(Decimal(str(step))).cast(PRICE_TYPE).alias("_step"),
+                    F.lit(Decimal(str(diff))).cast(PRICE_TYPE).alias("_diff"),
+                )
+                for step, diff in prices
+            ]
+        )
+    )
+    priced = usage.select("*", pairs.alias("_pair")).select(*usage.columns, "_pair.*")
+    shares = contract_shares(resource_shares(priced, gas, F.col("_step"), F.col("_diff")))
+    fee = F.col("block_fee")
+    cells = shares.select(
+        "gas_per_step",
+        "gas_per_diff",
+        "contract",
+        to_wei(F.col("fee_proportion_per_contract_diffs"), fee).alias("l1"),
+        to_wei(F.col("fee_proportion_per_contract_steps"), fee).alias("l2"),
+    )
+    return cells.groupBy("gas_per_step", "gas_per_diff", "contract").agg(
+        F.sum("l1").cast(WEI).alias("l1_fee_per_contract"),
+        F.sum("l2").cast(WEI).alias("l2_fee_per_contract"),
+    )
+
+
+def top_per_pair(fees: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` contracts of each price pair in ranking order.
+
+    The row-number filter is planned as a window group limit, so at most
+    ``k`` rows per pair leave each map-side partition."""
+    l1 = F.col("l1_fee_per_contract").cast("double") / F.lit(WEI_PER_ETH)
+    l2 = F.col("l2_fee_per_contract").cast("double") / F.lit(WEI_PER_ETH)
+    eth = fees.select("gas_per_step", "gas_per_diff", "contract", (l1 + l2).alias("fee_per_contract"))
+    w = Window.partitionBy("gas_per_step", "gas_per_diff").orderBy(*rank_order())
+    return eth.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+
+
 def in_eth(fees: DataFrame) -> DataFrame:
     l1 = F.col("l1_fee_per_contract").cast("double") / F.lit(WEI_PER_ETH)
     l2 = F.col("l2_fee_per_contract").cast("double") / F.lit(WEI_PER_ETH)

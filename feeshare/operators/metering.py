@@ -59,21 +59,33 @@ def block_fees(transactions: DataFrame) -> DataFrame:
 
 def steps_per_contract_block(exclusive: DataFrame) -> DataFrame:
     """Own steps per block and normalized contract, with the block total.
-    Validation and fee calls and negative values are included."""
+    Validation and fee calls and negative values are included.
+
+    The block total is summed from the per-contract rows, so both sides of
+    the join read the same aggregate and Spark reuses its shuffle instead of
+    recomputing the calls."""
     per_contract = exclusive.groupBy("block_number", "contract").agg(
         F.sum("individual_steps").cast("bigint").alias("steps_per_contract")
     )
-    per_block = exclusive.groupBy("block_number").agg(
-        F.sum("individual_steps").cast("bigint").alias("steps_per_block")
-    )
-    return per_contract.join(per_block, "block_number")
+    return with_block_totals(per_contract, {"steps_per_block": "steps_per_contract"})
 
 
 def diffs_per_contract_block(counts: DataFrame) -> DataFrame:
     """Each contract's storage writes per block with the block's total."""
-    per_block = counts.groupBy("block_number").agg(
-        F.sum("updates_per_block").cast("bigint").alias("diffs_per_block")
-    )
-    return counts.select(
+    per_contract = counts.select(
         "block_number", "contract", F.col("updates_per_block").alias("diffs_per_contract")
-    ).join(per_block, "block_number")
+    )
+    return with_block_totals(per_contract, {"diffs_per_block": "diffs_per_contract"})
+
+
+def with_block_totals(rows: DataFrame, totals: dict[str, str]) -> DataFrame:
+    """``rows`` with, per entry ``name: column``, the block's sum of
+    ``column`` as ``name``.
+
+    A grouped aggregate joined back on the block rather than a window: the
+    aggregate combines map-side and adaptive execution can split a block with
+    a large share of the rows across tasks in the join."""
+    per_block = rows.groupBy("block_number").agg(
+        *[F.sum(column).cast("bigint").alias(name) for name, column in totals.items()]
+    )
+    return rows.join(per_block, "block_number")

@@ -172,16 +172,8 @@ def gas_weight_sensitivity(spark: SparkSession, folder: str, prices=SENSITIVITY_
     """Top ``k`` under each pair of prices, with the contract's rank under the
     production prices (over all contracts)."""
     base = Ledger(spark, folder)
-    tops = None
-    for step_price, diff_price in prices:
-        top = base.with_prices(step_price, diff_price).ranking(k).select(
-            F.lit(float(step_price)).alias("gas_per_step"),
-            F.lit(float(diff_price)).alias("gas_per_diff"),
-            "contract",
-            "rank",
-            "fee_per_contract",
-        )
-        tops = top if tops is None else tops.unionByName(top)
+    fees = attribution.fees_under_prices(base.block_usage, base.builtin_gas, prices)
+    tops = attribution.top_per_pair(fees, k)
     everyone = attribution.in_eth(base.fees_per_contract)
     base_ranks = global_positions(everyone, attribution.rank_order(), "base_rank").select("contract", "base_rank")
     return tops.join(base_ranks, "contract", "left").select(

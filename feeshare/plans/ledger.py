@@ -17,6 +17,7 @@ from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP
 from feeshare.operators import attribution, calltree, metering
 from feeshare.sources import ledger as src
 from feeshare.sources.state_updates import block_state_updates, fetch_outcomes, parse_state_updates
+from feeshare.sources.workspace import materialize
 
 
 class Ledger:
@@ -32,8 +33,10 @@ class Ledger:
         chain: str = src.MAINNET,
         gas_per_step=GAS_PER_STEP,
         gas_per_diff=GAS_PER_DIFF,
+        materialize: bool = True,
     ):
         self.spark = spark
+        self.materialize = materialize
         self.folder = folder
         self.start = start
         self.end = end
@@ -53,8 +56,9 @@ class Ledger:
         **prices,
     ) -> "Ledger":
         """A ledger over frames already in hand (raw-table schemas) instead of
-        a folder."""
-        ledger = cls(spark, "", start, end, **prices)
+        a folder.  Intermediates are not written out: such frames are
+        bounded inputs such as one micro-batch."""
+        ledger = cls(spark, "", start, end, materialize=False, **prices)
         for name, df in (("traces", traces), ("txs", txs), ("payloads", payloads)):
             if df is not None:
                 ledger.__dict__[name] = df
@@ -97,9 +101,14 @@ class Ledger:
     def prepared(self) -> DataFrame:
         return self.prepared_by_transaction.select(*calltree.PREPARED_COLUMNS)
 
+    def _kept(self, df: DataFrame, purpose: str) -> DataFrame:
+        return materialize(df, purpose) if self.materialize else df
+
     @cached_property
     def exclusive(self) -> DataFrame:
-        return calltree.exclusive_steps(self.prepared_by_transaction)
+        """Own steps of every call; written once, since most tables of the
+        attribution read it more than once."""
+        return self._kept(calltree.exclusive_steps(self.prepared_by_transaction), "exclusive-steps")
 
     # Transactions ---------------------------------------------------------
     @cached_property
@@ -141,7 +150,9 @@ class Ledger:
 
     @cached_property
     def storage_counts(self) -> DataFrame:
-        return metering.storage_update_counts(self.payloads, self.start, self.end)
+        """Storage writes per block and contract; written once, as the
+        parse of the state updates is the costly part."""
+        return self._kept(metering.storage_update_counts(self.payloads, self.start, self.end), "storage-counts")
 
     # Attribution ----------------------------------------------------------
     @cached_property
@@ -181,7 +192,9 @@ class Ledger:
 
     def with_prices(self, gas_per_step, gas_per_diff) -> "Ledger":
         """The same tables under other gas prices (raw tables are shared)."""
-        other = Ledger(self.spark, self.folder, self.start, self.end, self.chain, gas_per_step, gas_per_diff)
+        other = Ledger(
+            self.spark, self.folder, self.start, self.end, self.chain, gas_per_step, gas_per_diff, self.materialize
+        )
         for name in (
             "traces", "txs", "payloads", "scanned_traces", "prepared_by_transaction", "prepared", "exclusive", "scanned_txs",
             "transactions", "flat_builtins", "builtin_gas", "block_fees", "payloads_in_range",

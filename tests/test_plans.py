@@ -18,14 +18,14 @@ def plan(df) -> str:
 
 
 def test_range_and_chain_reach_the_trace_scan(spark, medium):
-    text = plan(Ledger(spark, medium, 10, 20).exclusive)
+    text = plan(Ledger(spark, medium, 10, 20, materialize=False).exclusive)
     assert "EqualTo(chain_id,mainnet)" in text
     assert "GreaterThanOrEqual(block_number,10)" in text
     assert "LessThanOrEqual(block_number,20)" in text
 
 
 def test_state_payload_scan_is_pruned(spark, medium):
-    text = plan(Ledger(spark, medium, 10, 20).storage_counts)
+    text = plan(Ledger(spark, medium, 10, 20, materialize=False).storage_counts)
     assert "GreaterThanOrEqual(block_number,10)" in text
 
 
@@ -41,6 +41,13 @@ def test_scans_read_only_used_columns(spark, medium):
 
 
 def test_own_steps_shuffle_the_calls_once(spark, medium):
-    text = plan(Ledger(spark, medium).exclusive).split("\n\n")[0]
+    text = plan(Ledger(spark, medium, materialize=False).exclusive).split("\n\n")[0]
     assert text.count("Exchange") == 1
     assert text.count("Scan parquet") == 1
+
+
+def test_shared_intermediates_are_read_not_recomputed(spark, medium):
+    text = plan(Ledger(spark, medium).block_usage).split("\n\n")[0]
+    # Own steps and storage counts are read from their written files; only
+    # the transactions are scanned raw.
+    assert "Generate" not in text
