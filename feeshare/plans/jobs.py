@@ -21,6 +21,7 @@ from feeshare.sources import ledger as src
 from feeshare.sources import schemas, stage
 from feeshare.sources.lookup_csv import read_lookup_csv as read_lookup_csv_file
 from feeshare.sources.report_csv import read_report_csv
+from feeshare.sources.state_updates import parsed_fetches
 from feeshare.sources.workspace import work_folder
 
 DEFAULT_K = 10_000
@@ -331,9 +332,7 @@ def caller_contract_edges(spark: SparkSession, folder: str) -> DataFrame:
 def address_spelling_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     ledger = Ledger(spark, folder)
     mainnet = ledger.traces.where(F.col("chain_id") == F.lit(ledger.chain))
-    from feeshare.sources.state_updates import _parsed
-
-    diffs = _parsed(ledger.payloads).where("valid").select(F.explode("raw_diffs.address").alias("raw"))
+    diffs = parsed_fetches(ledger.payloads).where("valid").select(F.explode("raw_diffs.address").alias("raw"))
     raw = (
         mainnet.select(F.col("contract").alias("raw"))
         .unionByName(mainnet.select(F.col("caller").alias("raw")))

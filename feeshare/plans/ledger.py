@@ -53,12 +53,13 @@ class Ledger:
         payloads: DataFrame | None = None,
         start: int | None = None,
         end: int | None = None,
+        materialize: bool = False,
         **prices,
     ) -> "Ledger":
         """A ledger over frames already in hand (raw-table schemas) instead of
-        a folder.  Intermediates are not written out: such frames are
-        bounded inputs such as one micro-batch."""
-        ledger = cls(spark, "", start, end, materialize=False, **prices)
+        a folder.  By default intermediates are not written out, as such
+        frames are usually small hand-made inputs."""
+        ledger = cls(spark, "", start, end, materialize=materialize, **prices)
         for name, df in (("traces", traces), ("txs", txs), ("payloads", payloads)):
             if df is not None:
                 ledger.__dict__[name] = df
@@ -185,10 +186,16 @@ class Ledger:
 
     @cached_property
     def fees_per_contract(self) -> DataFrame:
-        return attribution.fees_per_contract(self.fee_cells)
+        """Totals per contract; written once, as the ranking, the audits and
+        the analyses all start from them."""
+        return self._kept(attribution.fees_per_contract(self.fee_cells), "fees-per-contract")
 
     def ranking(self, k: int | None = 10_000) -> DataFrame:
-        return attribution.rank_contracts(self.fees_per_contract, k)
+        """The ranking of the top ``k`` (all with None), built once per ``k``."""
+        cache = self.__dict__.setdefault("_rankings", {})
+        if k not in cache:
+            cache[k] = self._kept(attribution.rank_contracts(self.fees_per_contract, k), f"ranking-{k}")
+        return cache[k]
 
     def with_prices(self, gas_per_step, gas_per_diff) -> "Ledger":
         """The same tables under other gas prices (raw tables are shared)."""

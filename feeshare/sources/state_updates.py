@@ -17,7 +17,9 @@ from feeshare.sources.ledger import in_range
 from feeshare.sources.schemas import STATE_UPDATE_DOCUMENT
 
 
-def _parsed(payloads: DataFrame) -> DataFrame:
+def parsed_fetches(payloads: DataFrame) -> DataFrame:
+    """Per fetch: whether it returned anything, whether it is valid, and its
+    storage diffs as stored (null unless valid)."""
     # The document is parsed once into a column; validity and diffs are then
     # read from that column rather than re-parsing the text per expression.
     docs = payloads.select(
@@ -45,7 +47,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
 def parse_state_updates(payloads: DataFrame) -> DataFrame:
     """One row per fetch: validity and, for valid ones, every storage diff in
     payload order with its normalized address and entry count."""
-    parsed = _parsed(payloads)
+    parsed = parsed_fetches(payloads)
     diffs = F.transform(
         "raw_diffs",
         lambda d: F.struct(
@@ -58,7 +60,7 @@ def parse_state_updates(payloads: DataFrame) -> DataFrame:
 
 def fetch_outcomes(payloads: DataFrame) -> DataFrame:
     """Per fetch: whether it returned anything and whether it is valid."""
-    return _parsed(payloads).select("fetch_id", "block_number", "fetched_at", "fetched", "valid")
+    return parsed_fetches(payloads).select("fetch_id", "block_number", "fetched_at", "fetched", "valid")
 
 
 def block_state_updates(payloads: DataFrame, start: int | None = None, end: int | None = None, raw: bool = False) -> DataFrame:
@@ -70,7 +72,7 @@ def block_state_updates(payloads: DataFrame, start: int | None = None, end: int
     and ``max_by`` keeps one candidate per block in each map-side partial.
     """
     payloads = in_range(payloads, start, end)
-    parsed = parse_state_updates(payloads) if not raw else _parsed(payloads).withColumnRenamed("raw_diffs", "diffs")
+    parsed = parse_state_updates(payloads) if not raw else parsed_fetches(payloads).withColumnRenamed("raw_diffs", "diffs")
     # Invalid fetches get a null ordering, which max_by skips; filtering them
     # out first would be pushed below the parse and repeat it per condition.
     order = F.when(F.col("valid"), F.struct("fetched_at", "fetch_id"))
