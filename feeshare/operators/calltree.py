@@ -90,16 +90,17 @@ def quarantine_traces(scanned: DataFrame) -> DataFrame:
     Reasons, first match wins: ``conflicting_id`` (the id occurs in differing
     rows), ``same_transaction`` (another id of its transaction conflicts),
     ``bad_id`` (empty segment, fewer than two segments, or a first segment
-    that is not the block number).
+    that is not the block number).  Rows are hash-partitioned by transaction
+    once; de-duplication and both flags are computed inside that partitioning.
     """
-    distinct_rows = scanned.dropDuplicates()
-    conflicts = conflicting_ids(scanned).withColumn("_conflict", F.lit(True))
-    bad_tx = conflicts.select(paths.transaction_id("trace_id").alias("_tx")).distinct().withColumn("_bad_tx", F.lit(True))
-    flagged = (
-        distinct_rows.join(conflicts, "trace_id", "left")
-        .withColumn("_tx", paths.transaction_id("trace_id"))
-        .join(bad_tx, "_tx", "left")
+    distinct_rows = (
+        scanned.withColumn(TX, paths.transaction_id("trace_id"))
+        .repartition(TX)
+        .dropDuplicates()
     )
+    copies = F.count(F.lit(1)).over(Window.partitionBy(TX, "trace_id"))
+    flagged = distinct_rows.withColumn("_conflict", copies > 1)
+    flagged = flagged.withColumn("_bad_tx", F.max(F.col("_conflict").cast("int")).over(Window.partitionBy(TX)) == 1)
     reason = (
         F.when(F.col("_conflict"), "conflicting_id")
         .when(F.col("_bad_tx"), "same_transaction")
