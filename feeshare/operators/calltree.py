@@ -24,21 +24,6 @@ EXCLUSIVE_COLUMNS = ["trace_id", "block_number", "tx_hash", "trace_type", "calle
 TX = "_tx"
 
 
-def _rows_by_id(scanned: DataFrame) -> DataFrame:
-    """One row per call id with its lowest and highest full row.
-
-    Equal bounds mean every copy of the id is identical; different bounds mean
-    a conflicting id.
-    """
-    row = F.struct(*[F.col(c) for c in SCAN_COLUMNS])
-    return scanned.groupBy("trace_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-
-
-def conflicting_ids(scanned: DataFrame) -> DataFrame:
-    """Call ids present in rows that differ."""
-    return _rows_by_id(scanned).where(~F.col("lo").eqNullSafe(F.col("hi"))).select("trace_id")
-
-
 def prepared_by_transaction(scanned: DataFrame) -> DataFrame:
     """``prepare_traces`` with the transaction id kept in ``_tx`` and the rows
     hash-partitioned by it.
