@@ -47,3 +47,14 @@ def storage_key(c: Column | str) -> Column:
     """Storage keys compared without case, ``0x`` prefix or leading zeros."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(F.lower(c), r"^(0x)?0*", "")
+
+
+def normalize_address(df, column: str):
+    """``df`` with ``column`` replaced by its canonical address."""
+    return df.withColumn(column, normalized(column))
+
+
+def pad_address(df, column: str, name: str = "padded"):
+    """``df`` with the 64-digit padded form of the canonical ``column`` added
+    as ``name``."""
+    return df.withColumn(name, padded(column))
