@@ -91,16 +91,24 @@ def audit_step_totals(exclusive: DataFrame, expected: DataFrame, start: int | No
 
 
 def audit_fee_conservation(fees: DataFrame, block_fees: DataFrame, tolerance: int = 10**8) -> DataFrame:
-    """Attributed against collected fees in wei; passes within the tolerance."""
-    key = F.lit(1).alias("_one")
-    collected = block_fees.agg(F.sum("block_fee").cast("decimal(38,0)").alias("collected")).select(key, "collected")
+    """Attributed against collected fees in wei; passes within the tolerance.
+
+    Each side is one global aggregate; the two one-row results are stacked
+    and folded into one row, so no join is needed."""
+    wei = "decimal(38,0)"
+    collected = block_fees.agg(
+        F.sum("block_fee").cast(wei).alias("collected"), F.lit(None).cast(wei).alias("attributed")
+    )
     attributed = fees.agg(
-        (
-            F.coalesce(F.sum("l1_fee_per_contract"), F.lit(0)) + F.coalesce(F.sum("l2_fee_per_contract"), F.lit(0))
-        ).cast("decimal(38,0)").alias("attributed")
-    ).select(key, "attributed")
-    both = collected.join(attributed, "_one")
-    diff = (F.col("attributed") - F.coalesce(F.col("collected"), F.lit(0))).cast("decimal(38,0)")
+        F.lit(None).cast(wei).alias("collected"),
+        (F.coalesce(F.sum("l1_fee_per_contract"), F.lit(0)) + F.coalesce(F.sum("l2_fee_per_contract"), F.lit(0)))
+        .cast(wei)
+        .alias("attributed"),
+    )
+    both = collected.unionByName(attributed).agg(
+        F.max("collected").alias("collected"), F.max("attributed").alias("attributed")
+    )
+    diff = (F.col("attributed") - F.coalesce(F.col("collected"), F.lit(0))).cast(wei)
     return both.select(
         "collected",
         "attributed",
