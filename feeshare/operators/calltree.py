@@ -9,7 +9,7 @@ transaction index, so trees never cross transactions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeshare.functions import paths
@@ -98,11 +98,40 @@ def quarantine_traces(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _with_candidate(prepared: DataFrame) -> DataFrame:
-    return prepared.withColumn(
-        "_candidate",
-        F.when(paths.links_to_parent(F.col("path")), paths.candidate_parent(F.col("path"))),
+def _with_tx(prepared: DataFrame) -> DataFrame:
+    if TX in prepared.columns:
+        return prepared
+    return prepared.withColumn(TX, paths.transaction_id("trace_id"))
+
+
+def _look_up_in_transaction(prepared: DataFrame, wanted: Column, carried: list[str]) -> DataFrame:
+    """Answer, for every call, whether ids of its own transaction are calls.
+
+    ``wanted`` gives per call an array of structs with a ``key`` field (the
+    ids to look up; null never matches) and any other fields.  Each call
+    becomes one record for itself plus one per wanted entry; a window over
+    (transaction, key) tells whether a call holds that key.  Returns every
+    record with ``TX``, ``trace_id`` (the asking call), ``_self``, the
+    entry's fields, ``found`` and the ``carried`` columns of the asking call.
+    Given rows partitioned by transaction, as ``prepared_by_transaction``
+    returns them, this adds no shuffle: an id is only ever looked up inside
+    its own transaction.
+    """
+    prepared = _with_tx(prepared)
+    entry_type = prepared.select(wanted.alias("w")).schema["w"].dataType.elementType
+    me = F.struct(F.lit(True).alias("_self"), F.lit(None).cast(entry_type).alias("_entry"), F.col("trace_id").alias("_key"))
+    asks = F.transform(wanted, lambda e: F.struct(F.lit(False).alias("_self"), e.alias("_entry"), e["key"].alias("_key")))
+    records = prepared.select(TX, "trace_id", *carried, F.explode(F.concat(F.array(me), asks)).alias("_r")).select(
+        TX, "trace_id", *carried, "_r._self", "_r._entry", "_r._key"
     )
+    found = F.max(F.col("_self").cast("int")).over(Window.partitionBy(TX, "_key")) == 1
+    return records.withColumn("found", F.coalesce(found, F.lit(False)))
+
+
+def _parent_lookup(prepared: DataFrame, carried: list[str]) -> DataFrame:
+    p = F.col("path")
+    wanted = F.filter(F.array(F.struct(paths.candidate_parent(p).alias("key"))), lambda e: paths.links_to_parent(p))
+    return _look_up_in_transaction(prepared, wanted, carried)
 
 
 def call_parents(prepared: DataFrame) -> DataFrame:
@@ -112,12 +141,11 @@ def call_parents(prepared: DataFrame) -> DataFrame:
     three segments, the last segment is not ``v`` or ``f``, and that id is a
     prepared call.  A missing parent is not replaced by a grandparent.
     """
-    ids = prepared.select(F.col("trace_id").alias("_candidate"), F.lit(True).alias("_exists"))
-    return (
-        _with_candidate(prepared)
-        .join(ids, "_candidate", "left")
-        .select("trace_id", "block_number", F.when(F.col("_exists"), F.col("_candidate")).alias("parent_id"))
-    )
+    records = _parent_lookup(prepared, ["block_number"])
+    parent = F.when(~F.col("_self") & F.col("found"), F.col("_key"))
+    return records.groupBy(TX, "trace_id").agg(
+        F.first("block_number").alias("block_number"), F.max(parent).alias("parent_id")
+    ).select("trace_id", "block_number", "parent_id")
 
 
 def exclusive_steps(prepared: DataFrame) -> DataFrame:
@@ -161,13 +189,9 @@ def exclusive_steps(prepared: DataFrame) -> DataFrame:
 
 def orphan_calls(prepared: DataFrame) -> DataFrame:
     """Calls whose candidate parent is not a prepared call."""
-    ids = prepared.select(F.col("trace_id").alias("missing_parent"))
-    return (
-        _with_candidate(prepared)
-        .where(F.col("_candidate").isNotNull())
-        .withColumnRenamed("_candidate", "missing_parent")
-        .join(ids, "missing_parent", "left_anti")
-        .select("trace_id", "block_number", "missing_parent", "contract", "steps")
+    records = _parent_lookup(prepared, ["block_number", "contract", "steps"])
+    return records.where(~F.col("_self") & ~F.col("found")).select(
+        "trace_id", "block_number", F.col("_key").alias("missing_parent"), "contract", "steps"
     )
 
 
@@ -189,30 +213,25 @@ def call_tree_roots(prepared: DataFrame) -> DataFrame:
     Walking up from a call with ``L`` segments, the link from prefix ``i`` to
     prefix ``i-1`` (``3 <= i <= L``) holds when segment ``i`` is not detached
     and prefix ``i-1`` is a call.  The root is the prefix at the highest
-    broken link (at most two segments when none is broken), so each ancestor
-    prefix is checked once with one join and no iteration is needed.
+    broken link (at most two segments when none is broken), so every ancestor
+    prefix is looked up once, within the transaction, and no iteration is
+    needed.
     """
+    p = F.col("path")
+    steps_up = F.sequence(F.lit(3), F.greatest(F.size(p), F.lit(3)))
+    links = F.transform(
+        F.filter(steps_up, lambda i: i <= F.size(p)),
+        lambda i: F.struct(
+            F.when(~F.element_at(p, i).isin(*paths.DETACHED_SEGMENTS), F.array_join(F.slice(p, 1, i - 1), paths.SEPARATOR)).alias("key"),
+            i.alias("i"),
+        ),
+    )
+    records = _look_up_in_transaction(prepared, links, ["path"])
+    broken = F.when(~F.col("_self") & ~F.col("found"), F.col("_entry.i"))
+    per_call = records.groupBy(TX, "trace_id").agg(F.first("path").alias("path"), F.max(broken).alias("_broken"))
     length = F.size("path")
-    links = prepared.select(
-        "trace_id",
-        "path",
-        F.explode(F.sequence(F.lit(3), F.greatest(length, F.lit(3)))).alias("_i"),
-    ).where(F.col("_i") <= F.size("path"))
-    detached = F.element_at("path", F.col("_i")).isin(*paths.DETACHED_SEGMENTS)
-    links = links.select(
-        "trace_id",
-        "_i",
-        detached.alias("_detached"),
-        F.when(~detached, F.array_join(F.slice("path", 1, F.col("_i") - 1), paths.SEPARATOR)).alias("_ancestor"),
-    )
-    ids = prepared.select(F.col("trace_id").alias("_ancestor"), F.lit(True).alias("_exists"))
-    broken_at = (
-        links.join(ids, "_ancestor", "left")
-        .groupBy("trace_id")
-        .agg(F.max(F.when(F.col("_detached") | F.col("_exists").isNull(), F.col("_i"))).alias("_broken"))
-    )
     root_len = F.coalesce(F.col("_broken"), F.least(length, F.lit(2)))
-    return prepared.join(broken_at, "trace_id", "left").select(
+    return per_call.select(
         "trace_id",
         F.array_join(F.slice("path", 1, root_len), paths.SEPARATOR).alias("root_id"),
         (length - root_len).cast("bigint").alias("depth"),

@@ -77,7 +77,7 @@ def quarantine_traces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def call_parents(spark: SparkSession, folder: str) -> DataFrame:
-    return calltree.call_parents(Ledger(spark, folder).prepared)
+    return calltree.call_parents(Ledger(spark, folder).prepared_by_transaction)
 
 
 def exclusive_steps(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +85,15 @@ def exclusive_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_call_paths(spark: SparkSession, folder: str) -> DataFrame:
-    return calltree.order_call_paths(Ledger(spark, folder).prepared)
+    return calltree.order_call_paths(Ledger(spark, folder).prepared_by_transaction)
 
 
 def call_tree_roots(spark: SparkSession, folder: str) -> DataFrame:
-    return calltree.call_tree_roots(Ledger(spark, folder).prepared)
+    return calltree.call_tree_roots(Ledger(spark, folder).prepared_by_transaction)
 
 
 def orphan_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return calltree.orphan_calls(Ledger(spark, folder).prepared)
+    return calltree.orphan_calls(Ledger(spark, folder).prepared_by_transaction)
 
 
 def negative_exclusive_steps(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,3 +51,9 @@ def test_shared_intermediates_are_read_not_recomputed(spark, medium):
     # Own steps and storage counts are read from their written files; only
     # the transactions are scanned raw.
     assert "Generate" not in text
+
+
+def test_tree_lookups_stay_inside_the_transaction_shuffle(spark, medium):
+    for name in ("call_parents", "orphan_calls", "call_tree_roots", "quarantine_traces"):
+        text = plan(getattr(jobs, name)(spark, medium)).split("\n\n")[0]
+        assert text.count("Exchange") == 1, name
