@@ -1,4 +1,6 @@
-"""Small hand-made ledger frames with the raw table schemas."""
+"""Small hand-made ledger frames with the raw table schemas.
+
+Every address, hash and document built here is made up for the tests."""
 
 from __future__ import annotations
 

@@ -10,6 +10,8 @@ import builders
 
 
 def test_failures_and_latest_valid_fetch(spark):
+    # Made-up fetches for the test, including a cut-off document and an
+    # error answer.
     p = builders.payloads(
         spark,
         [
