@@ -55,114 +55,140 @@ def pad_address(spark: SparkSession, folder: str) -> DataFrame:
 # Sources -------------------------------------------------------------------
 
 def scan_traces(spark: SparkSession, folder: str, start=None, end=None, chain=src.MAINNET) -> DataFrame:
+    """Calls of one chain in an inclusive block range, with the step count unnested."""
     return src.scan_traces(Ledger(spark, folder).traces, start, end, chain)
 
 
 def scan_transactions(spark: SparkSession, folder: str, start=None, end=None, chain=src.MAINNET) -> DataFrame:
+    """Transactions of one chain in an inclusive block range, with fee and builtin counters exposed."""
     return src.scan_transactions(Ledger(spark, folder).txs, start, end, chain)
 
 
 def parse_state_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored state-update fetch: whether it is valid and its storage diffs with normalized addresses."""
     return Ledger(spark, folder).parsed_updates
 
 
 # Call trees ----------------------------------------------------------------
 
 def prepare_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated main-chain calls: one row per call id, missing steps as 0, the id split into its path."""
     return Ledger(spark, folder).prepared
 
 
 def quarantine_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Call rows that break the id rules, with the reason they are refused."""
     return calltree.quarantine_traces(Ledger(spark, folder).scanned_traces)
 
 
 def call_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each call's parent call; validation, fee and orphaned calls are roots."""
     return calltree.call_parents(Ledger(spark, folder).prepared_by_transaction)
 
 
 def exclusive_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each call's own computation: its steps minus its direct children's."""
     return Ledger(spark, folder).exclusive
 
 
 def order_call_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each call's position in its block with paths sorted parents-first."""
     return calltree.order_call_paths(Ledger(spark, folder).prepared_by_transaction)
 
 
 def call_tree_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """The root call and depth of every call, across any depth of nesting."""
     return calltree.call_tree_roots(Ledger(spark, folder).prepared_by_transaction)
 
 
 def orphan_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls whose parent call is missing from the data."""
     return calltree.orphan_calls(Ledger(spark, folder).prepared_by_transaction)
 
 
 def negative_exclusive_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls whose own computation comes out negative, a sign of inconsistent step counts."""
     return calltree.negative_exclusive_steps(Ledger(spark, folder).exclusive)
 
 
 # Metering ------------------------------------------------------------------
 
 def storage_update_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage writes per block and contract from each block's latest valid state update."""
     return Ledger(spark, folder).storage_counts
 
 
 def flatten_builtins(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction and builtin counter."""
     return Ledger(spark, folder).flat_builtins
 
 
 def builtin_gas_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block's builtin usage priced in gas."""
     return Ledger(spark, folder).builtin_gas
 
 
 def block_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact fee sum per block in wei."""
     return Ledger(spark, folder).block_fees
 
 
 def steps_per_contract_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Own steps per block and contract, with the block total."""
     return Ledger(spark, folder).steps_per_contract_block
 
 
 def diffs_per_contract_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage writes per block and contract, with the block total."""
     return Ledger(spark, folder).diffs_per_contract_block
 
 
 # Attribution ---------------------------------------------------------------
 
 def merge_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps and storage writes per block and contract, keeping contracts with only one of them."""
     return Ledger(spark, folder).merged_usage
 
 
 def block_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged usage with block totals, the count of writing contracts and the block fee."""
     return Ledger(spark, folder).block_usage
 
 
 def resource_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block's split between computation and storage in proportion to their gas."""
     return Ledger(spark, folder).resource_shares
 
 
 def contract_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's part of its block's computation and storage shares."""
     return Ledger(spark, folder).contract_shares.select(
         "block_number", "contract", "fee_proportion_per_contract_steps", "fee_proportion_per_contract_diffs"
     )
 
 
 def fees_per_contract_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Wei amounts per block and contract for storage (L1) and computation (L2)."""
     return Ledger(spark, folder).fee_cells
 
 
 def fees_per_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact wei totals per contract over the range."""
     return Ledger(spark, folder).fees_per_contract
 
 
 def rank_contracts(spark: SparkSession, folder: str, k: int | None = DEFAULT_K) -> DataFrame:
+    """Contracts ranked by total fee in ETH, the first ``k``."""
     return Ledger(spark, folder).ranking(k)
 
 
 def payout_allocations(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.0) -> DataFrame:
+    """A flat share of each ranked contract's fee, largest first, down to a cut-off."""
     return attribution.payout_allocations(Ledger(spark, folder).ranking(DEFAULT_K), rate, minimum)
 
 
 def block_fee_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block: the gas of each resource, the fee split and the price of one unit of gas."""
     return attribution.block_fee_split(Ledger(spark, folder).resource_shares)
 
 
@@ -183,28 +209,34 @@ def gas_weight_sensitivity(spark: SparkSession, folder: str, prices=SENSITIVITY_
 
 
 def fee_share_concentration(spark: SparkSession, folder: str, ks=(1, 10, 100, 1000, 10000)) -> DataFrame:
+    """Share of all attributed fees held by the top 1, 10, 100, 1000 and 10000 contracts."""
     ledger = Ledger(spark, folder)
     top = ledger.ranking(max(ks))
     return insights.fee_share_concentration(attribution.in_eth(ledger.fees_per_contract), top, ks)
 
 
 def contract_fee_by_bucket(spark: SparkSession, folder: str, width: int = insights.BUCKET_WIDTH) -> DataFrame:
+    """Each contract's fees per bucket of 1000 blocks."""
     return insights.contract_fee_by_bucket(Ledger(spark, folder).fee_cells, width)
 
 
 def top_contract_per_bucket(spark: SparkSession, folder: str, width: int = insights.BUCKET_WIDTH) -> DataFrame:
+    """The contract with the largest fee in each bucket of 1000 blocks."""
     return insights.top_contract_per_bucket(insights.contract_fee_by_bucket(Ledger(spark, folder).fee_cells, width))
 
 
 def top_contracts_per_block(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` contracts with the largest fee in each block."""
     return insights.top_contracts_per_block(Ledger(spark, folder).fee_cells, k)
 
 
 def approx_distinct_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and an estimate of distinct contracts per bucket of 1000 blocks."""
     return insights.approx_distinct_contracts(Ledger(spark, folder).prepared)
 
 
 def approx_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of the fee per contract, to choose payout cut-offs."""
     return insights.approx_fee_quantiles(Ledger(spark, folder).fees_per_contract)
 
 
@@ -215,26 +247,31 @@ def _candidates(ledger: Ledger, n: int = DEFAULT_LABEL_N) -> DataFrame:
 
 
 def label_candidates(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """The top ``n`` contracts of the ranking with their padded lookup keys."""
     return _candidates(Ledger(spark, folder), n)
 
 
 def parse_label_responses(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """One name per candidate from its latest stored lookup: the name tag, ERROR or null."""
     ledger = Ledger(spark, folder)
     return labels.parse_label_responses(_candidates(ledger, n), ledger.label_responses)
 
 
 def attach_labels(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """The ranking with each contract's name, or 0 when it has no label row."""
     ledger = Ledger(spark, folder)
     names = labels.parse_label_responses(_candidates(ledger, n), ledger.label_responses)
     return labels.attach_labels(ledger.ranking(DEFAULT_K), names)
 
 
 def label_coverage(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
+    """How many looked-up contracts, and how much of their fee, got a usable name."""
     ledger = Ledger(spark, folder)
     return labels.label_coverage(_candidates(ledger, n), ledger.label_responses, ledger.ranking(DEFAULT_K))
 
 
 def payout_by_label(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.0) -> DataFrame:
+    """Allocations summed per label, so a project with several contracts sees its whole share."""
     ledger = Ledger(spark, folder)
     ranking = ledger.ranking(DEFAULT_K)
     names = labels.parse_label_responses(labels.label_candidates(ranking, DEFAULT_LABEL_N), ledger.label_responses)
@@ -245,6 +282,7 @@ def payout_by_label(spark: SparkSession, folder: str, rate: float = 0.10, minimu
 # Audits --------------------------------------------------------------------
 
 def audit_block_coverage(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Whether the step, storage and final tables cover every block of the range."""
     ledger = _ranged(spark, folder, start, end)
     tables = {"steps": ledger.exclusive, "storage": ledger.storage_counts, "final": ledger.block_usage}
     return audits.audit_block_coverage(tables, ledger.start, ledger.end)
@@ -259,25 +297,30 @@ def _duplicate_inputs(ledger: Ledger):
 
 
 def audit_duplicates(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Keys occurring more than once in the inputs of a range."""
     return audits.audit_duplicates(_duplicate_inputs(_ranged(spark, folder, start, end)))
 
 
 def audit_step_totals(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Own steps per block, without validation and fee calls, against the explorer's totals."""
     ledger = _ranged(spark, folder, start, end)
     return audits.audit_step_totals(ledger.exclusive, ledger.explorer_steps, ledger.start, ledger.end)
 
 
 def audit_fee_conservation(spark: SparkSession, folder: str, start=None, end=None, tolerance: int = 10**8) -> DataFrame:
+    """Whether attributed fees add up to collected fees within a tolerance in wei."""
     ledger = _ranged(spark, folder, start, end)
     return audits.audit_fee_conservation(ledger.fees_per_contract, ledger.block_fees, tolerance)
 
 
 def failed_blocks(spark: SparkSession, folder: str, start=None, end=None, batch: int = 100) -> DataFrame:
+    """Blocks of the range without a valid state-update fetch, with their batch bounds."""
     ledger = _ranged(spark, folder, start, end, span_of="state_payloads")
     return audits.failed_blocks(spark, ledger.fetch_outcomes, ledger.start, ledger.end, batch)
 
 
 def fee_loss_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks whose fee is not fully attributed, with the first cause that explains it."""
     ledger = Ledger(spark, folder)
     return audits.fee_loss_by_cause(ledger.block_fees, ledger.fee_cells, ledger.block_usage, ledger.builtin_gas)
 
@@ -317,19 +360,23 @@ def range_audits(spark: SparkSession, folder: str, start=None, end=None, toleran
 # Analyses ------------------------------------------------------------------
 
 def contract_activity_summary(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Each contract's calls, own steps and storage writes over a range."""
     ledger = Ledger(spark, folder, start, end)
     return insights.contract_activity_summary(ledger.exclusive, ledger.storage_counts)
 
 
 def function_step_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and own steps per contract and entry point."""
     return insights.function_step_usage(Ledger(spark, folder).exclusive)
 
 
 def caller_contract_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted call graph between callers and contracts."""
     return insights.caller_contract_edges(Ledger(spark, folder).exclusive)
 
 
 def address_spelling_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses written in more than one way across calls and storage diffs."""
     ledger = Ledger(spark, folder)
     mainnet = ledger.traces.where(F.col("chain_id") == F.lit(ledger.chain))
     diffs = parsed_fetches(ledger.payloads).where("valid").select(F.explode("raw_diffs.address").alias("raw"))
@@ -342,23 +389,28 @@ def address_spelling_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_builtins(spark: SparkSession, folder: str) -> DataFrame:
+    """Builtin names the gas weights do not price, with their use."""
     return insights.unknown_builtins(Ledger(spark, folder).flat_builtins)
 
 
 def builtin_mix_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Use and gas of each builtin per bucket of 1000 blocks."""
     return insights.builtin_mix_by_bucket(Ledger(spark, folder).flat_builtins)
 
 
 def storage_keys_per_contract(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Distinct storage keys, writes and blocks per contract."""
     return insights.storage_keys_per_contract(Ledger(spark, folder, start, end).raw_state_updates)
 
 
 def transaction_call_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's calls, depth, own and detached steps, and fee."""
     ledger = Ledger(spark, folder)
     return insights.transaction_call_summary(ledger.exclusive, ledger.transactions)
 
 
 def tx_steps_reconciliation(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Steps each transaction reports against the steps of its top-level calls."""
     ledger = Ledger(spark, folder, start, end)
     return insights.tx_steps_reconciliation(ledger.transactions, ledger.prepared)
 
