@@ -1,15 +1,13 @@
 """Shared working storage.
 
 Lineage is cut, and jobs that persist tables write, only under the folder the
-session names in ``spark.checkpoint.dir``: on a cluster that is shared storage
-(HDFS, an object store) that outlives any executor.  A session running in
-local mode without the setting gets a fresh folder of its own, since there
-the machine's disk is the whole cluster.
+session names in ``spark.checkpoint.dir``, or under its warehouse folder where
+that is unset.  Both are storage that every executor reads and that outlives
+any of them.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set on the context."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "(for example an HDFS or object-store folder)"
-            )
-        configured = tempfile.mkdtemp(prefix="feeshare-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -43,11 +31,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder under the checkpoint
     folder and return it read back.
 
-    Plans that use an intermediate several times (a table and its per-block
-    totals, a join back) then read it instead of recomputing it per branch,
-    and a lost executor re-reads the files instead of replaying the lineage.
+    Plans that use an intermediate several times then read it instead of
+    recomputing it per branch, and a lost executor re-reads the files instead
+    of replaying the lineage.  The folder goes when the session ends.
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
