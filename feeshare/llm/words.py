@@ -39,6 +39,15 @@ _UP = _powers(PRIME, BLOCK + 1)
 _DOWN = _powers(_INVERSE, BLOCK + 1)
 
 
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the hash's base, up to ``BLOCK + 1``."""
+    return _UP[:n]
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    return _DOWN[:n]
+
+
 def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row and each text's start (and the end)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
