@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeshare.llm import decontamination, mixing, near_copies, quality, sharding
+from feeshare.llm import decontamination, inner_products, lines, mixing, near_copies, quality, repeats, sharding
 
 SHARDS = 40
 
@@ -61,3 +61,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies and the group's size."""
     return near_copies.near_copy_groups(_table(spark, folder, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's lines that repeat an earlier line, but for a few edits."""
+    return lines.repeated_lines(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without strings that occur elsewhere too."""
+    return repeats.without_repeats(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return inner_products.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

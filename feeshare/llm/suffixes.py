@@ -33,7 +33,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller = [-1] * n
 
     end = n
-    while end > 0:
+    while end > 1:  # the end of the text hands on nothing
         here = start_at[end]
         found = []
         for i in members.pop(here):
