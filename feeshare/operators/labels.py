@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeshare.functions.json_text import json_object
 from feeshare.functions.addresses import normalized, padded
 
 ERROR = "ERROR"
@@ -38,7 +39,7 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def name_tag(body) -> F.Column:
     """``name_tag`` of a JSON object body; null when the body is not one."""
-    return F.from_json(body, "name_tag string").getField("name_tag")
+    return F.try_variant_get(json_object(body), "$.name_tag", "string")
 
 
 def resolve_candidates(candidates: DataFrame, responses: DataFrame) -> DataFrame:

@@ -463,14 +463,12 @@ def append_block_range(spark: SparkSession, folder: str, ranges=STAGE_RANGES) ->
 
 
 def replace_table(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
-    """Write the block fees of the whole span under a name, then replace them
-    with those of ``[start, end]`` (default: the first half of the span)."""
+    """Write the block fees of the first half of the span under a name, then
+    replace them with those of ``[start, end]`` (default: the whole span)."""
     lo, hi = Ledger(spark, folder).span()
-    if start is None or end is None:
-        start, end = lo, lo + (hi - lo) // 2
     path = f"{work_folder(spark, 'tables')}/block_fee"
-    stage.replace_table(Ledger(spark, folder, lo, hi).block_fees, path)
-    return stage.replace_table(Ledger(spark, folder, start, end).block_fees, path)
+    stage.replace_table(Ledger(spark, folder, lo, lo + (hi - lo) // 2).block_fees, path)
+    return stage.replace_table(Ledger(spark, folder, lo if start is None else start, hi if end is None else end).block_fees, path)
 
 
 def fee_report_tables(spark: SparkSession, folder: str, start=None, end=None, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:

@@ -76,41 +76,6 @@ INPUTS = {
     "label_responses": LABEL_RESPONSES,
 }
 
-# The part of a state-update document the jobs read.  Only the number of
-# storage entries and their keys matter.
-STATE_UPDATE_DOCUMENT = T.StructType(
-    [
-        T.StructField(
-            "state_diff",
-            T.StructType(
-                [
-                    T.StructField(
-                        "storage_diffs",
-                        T.ArrayType(
-                            T.StructType(
-                                [
-                                    T.StructField("address", T.StringType()),
-                                    T.StructField(
-                                        "storage_entries",
-                                        T.ArrayType(
-                                            T.StructType(
-                                                [
-                                                    T.StructField("key", T.StringType()),
-                                                    T.StructField("value", T.StringType()),
-                                                ]
-                                            )
-                                        ),
-                                    ),
-                                ]
-                            )
-                        ),
-                    )
-                ]
-            ),
-        )
-    ]
-)
-
 # Stage table of exclusive steps, one row per call.
 STEP_STAGE = T.StructType(
     [

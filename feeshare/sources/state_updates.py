@@ -1,9 +1,9 @@
 """Stored state updates.
 
 Each fetch of a block's state update is kept as the JSON text the node
-returned.  Parsing uses a declared document schema; a fetch is valid when its
-document has a storage-diff array whose elements each carry an address and an
-entry array.  Of a block's valid fetches, the latest (ties: larger fetch id)
+returned.  A fetch is valid when its text is one JSON object with a storage-diff
+array whose elements each carry a string address and an entry array; what the
+entries hold doesn't matter.  Of a block's valid fetches, the latest (ties: larger fetch id)
 is the block's state update.
 """
 
@@ -13,27 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeshare.functions.addresses import normalized
+from feeshare.functions.json_text import json_object
 from feeshare.sources.ledger import in_range
-from feeshare.sources.schemas import STATE_UPDATE_DOCUMENT
 
 
 def parsed_fetches(payloads: DataFrame) -> DataFrame:
     """Per fetch: whether it returned anything, whether it is valid, and its
     storage diffs as stored (null unless valid)."""
-    # The document is parsed once into a column; validity and diffs are then
-    # read from that column rather than re-parsing the text per expression.
     docs = payloads.select(
         "fetch_id",
         "block_number",
         "fetched_at",
         F.col("payload").isNotNull().alias("fetched"),
-        F.from_json("payload", STATE_UPDATE_DOCUMENT).getField("state_diff").getField("storage_diffs").alias("_diffs"),
+        F.try_variant_get(json_object(F.col("payload")), "$.state_diff.storage_diffs", "array<variant>").alias("_found"),
+    )
+    text = lambda v, name: F.try_variant_get(v, f"$.{name}", "string")
+    entries = lambda d: F.try_variant_get(d, "$.storage_entries", "array<variant>")
+    diffs = F.transform(
+        "_found",
+        lambda d: F.struct(
+            text(d, "address").alias("address"),
+            F.transform(entries(d), lambda e: F.struct(text(e, "key").alias("key"), text(e, "value").alias("value"))).alias("storage_entries"),
+        ),
     )
-    diffs = F.col("_diffs")
     well_formed = F.forall(
-        diffs, lambda d: d.getField("address").isNotNull() & d.getField("storage_entries").isNotNull()
+        "_found",
+        lambda d: (F.schema_of_variant(F.try_variant_get(d, "$.address", "variant")) == "STRING") & entries(d).isNotNull(),
     )
-    valid = F.coalesce(F.col("fetched") & diffs.isNotNull() & well_formed, F.lit(False))
+    valid = F.coalesce(F.col("_found").isNotNull() & well_formed, F.lit(False))
     return docs.select(
         "fetch_id",
         "block_number",
