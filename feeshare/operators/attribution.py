@@ -6,12 +6,12 @@ In one block, contract ``c`` has ``s`` own steps and ``d`` storage writes;
 
     G2 = B + gas_per_step * S            computation gas (exact decimal)
     G1 = gas_per_diff * (D + W)          storage gas
-    L2(c) = F * G2 / (G1 + G2) * s / S
-    L1(c) = F * G1 / (G1 + G2) * (d + 1) / (D + W), or 0 when d = 0
+    L2 = F * G2 / (G1 + G2), L2(c) = L2 * s / S
+    L1 = F - L2,             L1(c) = L1 * (d + 1) / (D + W), or 0 when d = 0
 
-Gas stays exact until the proportions, which are doubles; each block and
-contract amount is rounded to whole wei and only then summed, exactly, as
-decimals.
+Amounts are decimals throughout.  ``L2`` and each contract's amount are rounded
+to whole wei, so a block's amounts differ from its fee by rounding alone.
+Proportions, which reports show, are doubles.
 """
 
 from __future__ import annotations
@@ -26,44 +26,37 @@ from feeshare.functions.ranking import ranked
 
 WEI_PER_ETH = 1e18
 WEI = "decimal(38,0)"
+# Widths whose products fit a decimal: a block's fee in wei, its gas, and its steps or writes.
+FEE_TYPE = "decimal(24,0)"
+GAS_SHARE_TYPE = "decimal(18,6)"
+COUNT_TYPE = "decimal(14,0)"
 
 
 def merge_usage(steps: DataFrame, diffs: DataFrame) -> DataFrame:
-    """Steps and diffs per block and contract, keeping contracts that have
-    only one of the two (0 for the missing side)."""
-    s = steps.select("block_number", "contract", "steps_per_contract")
-    d = diffs.select("block_number", "contract", "diffs_per_contract")
-    return s.join(d, ["block_number", "contract"], "full").select(
-        "block_number",
-        "contract",
-        F.coalesce("steps_per_contract", F.lit(0)).cast("bigint").alias("steps_per_contract"),
-        F.coalesce("diffs_per_contract", F.lit(0)).cast("bigint").alias("diffs_per_contract"),
-    )
+    """Steps and diffs summed per block and contract, keeping contracts that
+    have only one of the two (0 for the missing side)."""
+    none = F.lit(0).cast("bigint")
+    s = steps.select("block_number", "contract", "steps_per_contract", none.alias("diffs_per_contract"))
+    d = diffs.select("block_number", "contract", none.alias("steps_per_contract"), "diffs_per_contract")
+    total = lambda name: F.coalesce(F.sum(name), none).cast("bigint").alias(name)
+    return s.unionByName(d).groupBy("block_number", "contract").agg(total("steps_per_contract"), total("diffs_per_contract"))
 
 
 def block_usage(usage: DataFrame, fees: DataFrame) -> DataFrame:
     """Merged usage with block totals, the number of contracts that wrote
-    storage and the block fee; blocks without a fee row are dropped."""
-    usage = usage.select("block_number", "contract", "steps_per_contract", "diffs_per_contract")
-    totals = usage.groupBy("block_number").agg(
-        F.sum("steps_per_contract").cast("bigint").alias("steps_per_block"),
-        F.sum("diffs_per_contract").cast("bigint").alias("diffs_per_block"),
-        F.count(F.when(F.col("diffs_per_contract") != 0, True)).cast("bigint").alias("contracts_per_block"),
-    )
-    return (
-        usage.join(totals, "block_number")
-        .join(fees.select("block_number", "block_fee"), "block_number")
-        .select(
-            "block_number",
-            "contract",
-            "steps_per_contract",
-            "diffs_per_contract",
-            "steps_per_block",
-            "diffs_per_block",
-            "contracts_per_block",
-            "block_fee",
-        )
+    storage, the block fee and whatever else ``fees`` has per block; blocks
+    without a fee row are dropped."""
+    block = Window.partitionBy("block_number")
+    totals = usage.select(
+        "block_number",
+        "contract",
+        "steps_per_contract",
+        "diffs_per_contract",
+        F.sum("steps_per_contract").over(block).cast("bigint").alias("steps_per_block"),
+        F.sum("diffs_per_contract").over(block).cast("bigint").alias("diffs_per_block"),
+        F.count(F.when(F.col("diffs_per_contract") != 0, True)).over(block).cast("bigint").alias("contracts_per_block"),
     )
+    return totals.join(fees, "block_number")
 
 
 def _gas(gas_per_step, gas_per_diff):
@@ -72,17 +65,15 @@ def _gas(gas_per_step, gas_per_diff):
     return g2, g1
 
 
-def resource_shares(usage: DataFrame, gas: DataFrame, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:
+def resource_shares(usage: DataFrame, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:
     """Each block's split between computation and storage, in proportion to
     their gas; null when the builtin gas is null or the total gas is 0.
-    Blocks without builtin gas rows are dropped."""
-    joined = usage.join(gas.select("block_number", "builtin_gas"), "block_number")
+    ``usage`` is block usage with the block's ``builtin_gas``."""
     g2, g1 = _gas(gas_per_step, gas_per_diff)
     total = g1 + g2
     ok = F.col("builtin_gas").isNotNull() & (total != 0)
-    return joined.select(
+    return usage.select(
         *usage.columns,
-        "builtin_gas",
         F.when(ok, g2.cast("double") / total.cast("double")).alias("fee_proportion_per_block_steps"),
         F.when(ok, g1.cast("double") / total.cast("double")).alias("fee_proportion_per_block_diffs"),
     )
@@ -109,20 +100,36 @@ def contract_shares(shares: DataFrame) -> DataFrame:
     )
 
 
-def to_wei(share, fee) -> F.Column:
-    """Share times fee rounded to whole wei; null when either is null."""
-    return F.round(share * fee.cast("double"), 0).cast(WEI)
+def _part(amount, share, whole, width: str) -> F.Column:
+    """``amount * share / whole`` in whole wei; null when ``whole`` is 0."""
+    part = amount.cast(FEE_TYPE) * share.cast(width) / whole.cast(width)
+    return F.when(whole != 0, F.round(part, 0).cast(WEI))
+
 
+def split_fee(gas_per_step, gas_per_diff) -> tuple[F.Column, F.Column]:
+    """The block fee's parts for storage (L1) and computation (L2), which add
+    up to it; null when the fee or the builtin gas is null or no gas was used."""
+    g2, g1 = _gas(gas_per_step, gas_per_diff)
+    l2 = _part(F.col("block_fee"), g2, g1 + g2, GAS_SHARE_TYPE)
+    return (F.col("block_fee") - l2).cast(WEI), l2
+
+
+def contract_amounts(gas_per_step, gas_per_diff) -> tuple[F.Column, F.Column]:
+    """A contract's part of its block's fee for storage (L1) and computation
+    (L2); null when the block's is, or when the block has no steps."""
+    l1, l2 = split_fee(gas_per_step, gas_per_diff)
+    writes = F.col("diffs_per_block") + F.col("contracts_per_block")
+    none = F.when(F.col("block_fee").isNotNull(), F.lit(0).cast(WEI))
+    stored = F.when(F.col("diffs_per_contract") == 0, none).otherwise(_part(l1, F.col("diffs_per_contract") + 1, writes, COUNT_TYPE))
+    return stored, _part(l2, F.col("steps_per_contract"), F.col("steps_per_block"), COUNT_TYPE)
 
-def fees_per_contract_block(shares: DataFrame) -> DataFrame:
+
+def fees_per_contract_block(usage: DataFrame, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:
     """Wei amounts per block and contract for storage (L1) and computation
-    (L2)."""
-    fee = F.col("block_fee")
-    return shares.select(
-        "block_number",
-        "contract",
-        to_wei(F.col("fee_proportion_per_contract_diffs"), fee).alias("l1_fee_per_contract_per_block"),
-        to_wei(F.col("fee_proportion_per_contract_steps"), fee).alias("l2_fee_per_contract_per_block"),
+    (L2), from block usage with the block's ``builtin_gas``."""
+    l1, l2 = contract_amounts(gas_per_step, gas_per_diff)
+    return usage.select(
+        "block_number", "contract", l1.alias("l1_fee_per_contract_per_block"), l2.alias("l2_fee_per_contract_per_block")
     )
 
 
@@ -136,8 +143,9 @@ def fees_per_contract(cells: DataFrame) -> DataFrame:
     )
 
 
-def fees_under_prices(usage: DataFrame, gas: DataFrame, prices) -> DataFrame:
-    """Fees per contract under each ``(gas_per_step, gas_per_diff)`` pair.
+def fees_under_prices(usage: DataFrame, prices) -> DataFrame:
+    """Fees per contract under each ``(gas_per_step, gas_per_diff)`` pair, from
+    block usage with the block's ``builtin_gas``.
 
     The pairs are a parameter, not data: every block-usage row is repeated
     once per pair (a generator, not a join) and one aggregate by pair and
@@ -158,15 +166,8 @@ def fees_under_prices(usage: DataFrame, gas: DataFrame, prices) -> DataFrame:
         )
     )
     priced = usage.select("*", pairs.alias("_pair")).select(*usage.columns, "_pair.*")
-    shares = contract_shares(resource_shares(priced, gas, F.col("_step"), F.col("_diff")))
-    fee = F.col("block_fee")
-    cells = shares.select(
-        "gas_per_step",
-        "gas_per_diff",
-        "contract",
-        to_wei(F.col("fee_proportion_per_contract_diffs"), fee).alias("l1"),
-        to_wei(F.col("fee_proportion_per_contract_steps"), fee).alias("l2"),
-    )
+    l1, l2 = contract_amounts(F.col("_step"), F.col("_diff"))
+    cells = priced.select("gas_per_step", "gas_per_diff", "contract", l1.alias("l1"), l2.alias("l2"))
     return cells.groupBy("gas_per_step", "gas_per_diff", "contract").agg(
         F.sum("l1").cast(WEI).alias("l1_fee_per_contract"),
         F.sum("l2").cast(WEI).alias("l2_fee_per_contract"),
@@ -210,16 +211,14 @@ def rank_contracts(fees: DataFrame, k: int | None = 10_000) -> DataFrame:
     )
 
 
-def payout_allocations(ranking: DataFrame, rate: float = 0.10, minimum: float = 0.0) -> DataFrame:
+def payout_allocations(ranking: DataFrame, rate: float = 0.10, minimum: float = 0.0, k: int | None = 10_000) -> DataFrame:
     """A flat share of each ranked contract's fee, listed largest first down
-    to the cut-off.  The input is a bounded ranking."""
+    to the cut-off; the first ``k`` (all when ``k`` is None)."""
     alloc = ranking.where(F.col("fee_per_contract").isNotNull()).select(
         "contract", (F.lit(rate) * F.col("fee_per_contract")).alias("allocation_eth")
     ).where(F.col("allocation_eth") >= F.lit(minimum))
     order = [F.col("allocation_eth").desc(), F.col("contract").asc()]
-    return alloc.withColumn(
-        "position", F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    ).select("position", "contract", "allocation_eth")
+    return ranked(alloc, order, k, "position").select("position", "contract", "allocation_eth")
 
 
 def block_fee_split(shares: DataFrame, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:
@@ -232,19 +231,18 @@ def block_fee_split(shares: DataFrame, gas_per_step=GAS_PER_STEP, gas_per_diff=G
         "steps_per_block",
         "diffs_per_block",
         "contracts_per_block",
-        "fee_proportion_per_block_steps",
-        "fee_proportion_per_block_diffs",
     ).dropDuplicates(["block_number"])
     step_gas = (exact(gas_per_step) * F.col("steps_per_block")).cast("decimal(38,2)")
     storage_gas = (exact(gas_per_diff) * (F.col("diffs_per_block") + F.col("contracts_per_block"))).cast("bigint")
     denominator = F.col("builtin_gas") + step_gas + storage_gas
+    l1, l2 = split_fee(gas_per_step, gas_per_diff)
     return blocks.select(
         "block_number",
         "block_fee",
         "builtin_gas",
         step_gas.alias("step_gas"),
         storage_gas.alias("storage_gas"),
-        to_wei(F.col("fee_proportion_per_block_diffs"), F.col("block_fee")).alias("l1_fee"),
-        to_wei(F.col("fee_proportion_per_block_steps"), F.col("block_fee")).alias("l2_fee"),
+        l1.alias("l1_fee"),
+        l2.alias("l2_fee"),
         F.when(denominator != 0, F.col("block_fee").cast("double") / denominator.cast("double")).alias("wei_per_gas"),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feeshare.functions import paths
 from feeshare.functions.addresses import normalized
-from feeshare.functions.ranking import global_positions
 
 SCAN_COLUMNS = ["block_number", "trace_id", "tx_hash", "trace_type", "caller", "contract", "function", "steps"]
 PREPARED_COLUMNS = ["trace_id", "block_number", "path", "tx_hash", "trace_type", "caller", "contract", "function", "steps"]
@@ -240,15 +239,7 @@ def call_tree_roots(prepared: DataFrame) -> DataFrame:
 
 def order_call_paths(prepared: DataFrame) -> DataFrame:
     """Position of each call in its block when paths are sorted as text,
-    segment by segment, a path before any longer path it prefixes.
-
-    The sort is a global range-partitioned sort on (block, path); a block's
-    first position comes from a per-block minimum, so no block has to fit in
-    one task.
-    """
-    keyed = prepared.select("trace_id", "block_number", "path")
-    numbered = global_positions(keyed, [F.col("block_number"), F.col("path"), F.col("trace_id")], "_global")
-    firsts = numbered.groupBy("block_number").agg(F.min("_global").alias("_first"))
-    return numbered.join(firsts, "block_number").select(
-        "trace_id", "block_number", (F.col("_global") - F.col("_first") + 1).cast("bigint").alias("position")
-    )
+    segment by segment, a path before any longer path it prefixes.  The chain
+    bounds the calls of a block."""
+    place = F.row_number().over(Window.partitionBy("block_number").orderBy("path", "trace_id"))
+    return prepared.select("trace_id", "block_number", place.cast("bigint").alias("position"))

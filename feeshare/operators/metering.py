@@ -1,14 +1,12 @@
 """Metering: storage writes, builtin usage, block fees and step totals.
 
-Every per-block total here is a grouped aggregate joined back to its rows,
-not an unordered window: partial sums are combined map-side, so a block with
-a huge share of the rows does not have to sit in one task, and adaptive
-execution can split it in the join.
+Block totals are windows over per-contract rows, of which the chain bounds the
+number in a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeshare.functions.gas import GAS_TYPE, builtin_weight
@@ -57,13 +55,21 @@ def block_fees(transactions: DataFrame) -> DataFrame:
     )
 
 
+def block_charges(transactions: DataFrame, weights: dict | None = None) -> DataFrame:
+    """``block_fees`` and ``builtin_gas_per_block`` in one pass, one row per
+    block; ``has_builtins`` is false where no transaction has a counter."""
+    flat = transactions.select("block_number", "actual_fee", F.posexplode_outer("builtins").alias("at", "builtin", "count"))
+    gas = (builtin_weight("builtin", weights) * F.col("count").cast("bigint")).cast(GAS_TYPE)
+    return flat.groupBy("block_number").agg(
+        F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("actual_fee"))).cast("decimal(38,0)").alias("block_fee"),
+        F.sum(gas).cast(GAS_TYPE).alias("builtin_gas"),
+        F.max(F.col("at").isNotNull()).alias("has_builtins"),
+    )
+
+
 def steps_per_contract_block(exclusive: DataFrame) -> DataFrame:
     """Own steps per block and normalized contract, with the block total.
-    Validation and fee calls and negative values are included.
-
-    The block total is summed from the per-contract rows, so both sides of
-    the join read the same aggregate and Spark reuses its shuffle instead of
-    recomputing the calls."""
+    Validation and fee calls and negative values are included."""
     per_contract = exclusive.groupBy("block_number", "contract").agg(
         F.sum("individual_steps").cast("bigint").alias("steps_per_contract")
     )
@@ -80,12 +86,6 @@ def diffs_per_contract_block(counts: DataFrame) -> DataFrame:
 
 def with_block_totals(rows: DataFrame, totals: dict[str, str]) -> DataFrame:
     """``rows`` with, per entry ``name: column``, the block's sum of
-    ``column`` as ``name``.
-
-    A grouped aggregate joined back on the block rather than a window: the
-    aggregate combines map-side and adaptive execution can split a block with
-    a large share of the rows across tasks in the join."""
-    per_block = rows.groupBy("block_number").agg(
-        *[F.sum(column).cast("bigint").alias(name) for name, column in totals.items()]
-    )
-    return rows.join(per_block, "block_number")
+    ``column`` as ``name``."""
+    block = Window.partitionBy("block_number")
+    return rows.select("*", *[F.sum(column).over(block).cast("bigint").alias(name) for name, column in totals.items()])

@@ -182,9 +182,10 @@ def rank_contracts(spark: SparkSession, folder: str, k: int | None = DEFAULT_K)
     return Ledger(spark, folder).ranking(k)
 
 
-def payout_allocations(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.0) -> DataFrame:
-    """A flat share of each ranked contract's fee, largest first, down to a cut-off."""
-    return attribution.payout_allocations(Ledger(spark, folder).ranking(DEFAULT_K), rate, minimum)
+def payout_allocations(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.0, k: int | None = DEFAULT_K) -> DataFrame:
+    """A flat share of each contract's fee, largest first, down to a cut-off,
+    for the first ``k`` contracts of the ranking or, with None, for all."""
+    return attribution.payout_allocations(Ledger(spark, folder).ranking(k), rate, minimum, k)
 
 
 def block_fee_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,8 +199,8 @@ SENSITIVITY_PRICES = ((0.01, 1024), (0.005, 1024), (0.02, 1024), (0.01, 512), (0
 def gas_weight_sensitivity(spark: SparkSession, folder: str, prices=SENSITIVITY_PRICES, k: int = 100) -> DataFrame:
     """Top ``k`` under each pair of prices, with the contract's rank under the
     production prices (over all contracts)."""
-    base = Ledger(spark, folder)
-    fees = attribution.fees_under_prices(base.block_usage, base.builtin_gas, prices)
+    base = Ledger(spark, folder).keep("merged_usage")
+    fees = attribution.fees_under_prices(base.priced_usage, prices)
     tops = attribution.top_per_pair(fees, k)
     everyone = attribution.in_eth(base.fees_per_contract)
     base_ranks = global_positions(everyone, attribution.rank_order(), "base_rank").select("contract", "base_rank")
@@ -257,11 +258,12 @@ def parse_label_responses(spark: SparkSession, folder: str, n: int = DEFAULT_LAB
     return labels.parse_label_responses(_candidates(ledger, n), ledger.label_responses)
 
 
-def attach_labels(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
-    """The ranking with each contract's name, or 0 when it has no label row."""
+def attach_labels(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N, k: int | None = DEFAULT_K) -> DataFrame:
+    """The first ``k`` contracts of the ranking (all with None) with their
+    names, or 0 when they have no label row."""
     ledger = Ledger(spark, folder)
     names = labels.parse_label_responses(_candidates(ledger, n), ledger.label_responses)
-    return labels.attach_labels(ledger.ranking(DEFAULT_K), names)
+    return labels.attach_labels(ledger.ranking(k), names)
 
 
 def label_coverage(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -> DataFrame:
@@ -270,20 +272,21 @@ def label_coverage(spark: SparkSession, folder: str, n: int = DEFAULT_LABEL_N) -
     return labels.label_coverage(_candidates(ledger, n), ledger.label_responses, ledger.ranking(DEFAULT_K))
 
 
-def payout_by_label(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.0) -> DataFrame:
-    """Allocations summed per label, so a project with several contracts sees its whole share."""
+def payout_by_label(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.0, k: int | None = DEFAULT_K) -> DataFrame:
+    """Allocations summed per label, so a project with several contracts sees
+    its whole share; from the first ``k`` contracts, or all with None."""
     ledger = Ledger(spark, folder)
-    ranking = ledger.ranking(DEFAULT_K)
+    ranking = ledger.ranking(k)
     names = labels.parse_label_responses(labels.label_candidates(ranking, DEFAULT_LABEL_N), ledger.label_responses)
     labelled = labels.attach_labels(ranking, names)
-    return labels.payout_by_label(attribution.payout_allocations(ranking, rate, minimum), labelled)
+    return labels.payout_by_label(attribution.payout_allocations(ranking, rate, minimum, k), labelled)
 
 
 # Audits --------------------------------------------------------------------
 
 def audit_block_coverage(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Whether the step, storage and final tables cover every block of the range."""
-    ledger = _ranged(spark, folder, start, end)
+    ledger = _ranged(spark, folder, start, end).keep("exclusive", "storage_counts")
     tables = {"steps": ledger.exclusive, "storage": ledger.storage_counts, "final": ledger.block_usage}
     return audits.audit_block_coverage(tables, ledger.start, ledger.end)
 
@@ -321,13 +324,13 @@ def failed_blocks(spark: SparkSession, folder: str, start=None, end=None, batch:
 
 def fee_loss_by_cause(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks whose fee is not fully attributed, with the first cause that explains it."""
-    ledger = Ledger(spark, folder)
+    ledger = Ledger(spark, folder).keep("merged_usage")
     return audits.fee_loss_by_cause(ledger.block_fees, ledger.fee_cells, ledger.block_usage, ledger.builtin_gas)
 
 
 def range_audits(spark: SparkSession, folder: str, start=None, end=None, tolerance: int = 10**8) -> DataFrame:
     """One pass/fail row per check of a finished range."""
-    ledger = _ranged(spark, folder, start, end)
+    ledger = _ranged(spark, folder, start, end).keep("exclusive", "storage_counts")
     coverage = audits.audit_block_coverage(
         {"steps": ledger.exclusive, "storage": ledger.storage_counts, "final": ledger.block_usage},
         ledger.start,

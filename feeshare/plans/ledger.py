@@ -1,9 +1,8 @@
 """The attribution pipeline over a folder of ledger tables.
 
 ``Ledger`` reads the raw tables once and exposes every intermediate table of
-the attribution as a lazy DataFrame.  Each intermediate is built once per
-``Ledger``, so downstream plans share identical subplans and Spark reuses
-their exchanges instead of recomputing them.
+the attribution as a lazy DataFrame.  Jobs that read an intermediate more than
+once have it written first, with ``keep``.
 """
 
 from __future__ import annotations
@@ -105,11 +104,17 @@ class Ledger:
     def _kept(self, df: DataFrame, purpose: str) -> DataFrame:
         return materialize(df, purpose) if self.materialize else df
 
+    def keep(self, *names: str) -> "Ledger":
+        """Write the named tables now; all that build on them later read the
+        files.  For jobs that use them more than once."""
+        for name in names:
+            self.__dict__[name] = self._kept(getattr(self, name), name.replace("_", "-"))
+        return self
+
     @cached_property
     def exclusive(self) -> DataFrame:
-        """Own steps of every call; written once, since most tables of the
-        attribution read it more than once."""
-        return self._kept(calltree.exclusive_steps(self.prepared_by_transaction), "exclusive-steps")
+        """Own steps of every call."""
+        return calltree.exclusive_steps(self.prepared_by_transaction)
 
     # Transactions ---------------------------------------------------------
     @cached_property
@@ -151,9 +156,8 @@ class Ledger:
 
     @cached_property
     def storage_counts(self) -> DataFrame:
-        """Storage writes per block and contract; written once, as the
-        parse of the state updates is the costly part."""
-        return self._kept(metering.storage_update_counts(self.payloads, self.start, self.end), "storage-counts")
+        """Storage writes per block and contract."""
+        return metering.storage_update_counts(self.payloads, self.start, self.end)
 
     # Attribution ----------------------------------------------------------
     @cached_property
@@ -166,15 +170,25 @@ class Ledger:
 
     @cached_property
     def merged_usage(self) -> DataFrame:
-        return attribution.merge_usage(self.steps_per_contract_block, self.diffs_per_contract_block)
+        steps = self.exclusive.withColumnRenamed("individual_steps", "steps_per_contract")
+        return attribution.merge_usage(steps, self.storage_counts.withColumnRenamed("updates_per_block", "diffs_per_contract"))
+
+    @cached_property
+    def _charged_usage(self) -> DataFrame:
+        return attribution.block_usage(self.merged_usage, metering.block_charges(self.transactions))
 
     @cached_property
     def block_usage(self) -> DataFrame:
-        return attribution.block_usage(self.merged_usage, self.block_fees)
+        return self._charged_usage.drop("builtin_gas", "has_builtins")
+
+    @cached_property
+    def priced_usage(self) -> DataFrame:
+        """Block usage with the block's builtin gas, of blocks with builtin counters."""
+        return self._charged_usage.where("has_builtins").drop("has_builtins")
 
     @cached_property
     def resource_shares(self) -> DataFrame:
-        return attribution.resource_shares(self.block_usage, self.builtin_gas, self.gas_per_step, self.gas_per_diff)
+        return attribution.resource_shares(self.priced_usage, self.gas_per_step, self.gas_per_diff)
 
     @cached_property
     def contract_shares(self) -> DataFrame:
@@ -182,7 +196,7 @@ class Ledger:
 
     @cached_property
     def fee_cells(self) -> DataFrame:
-        return attribution.fees_per_contract_block(self.contract_shares)
+        return attribution.fees_per_contract_block(self.priced_usage, self.gas_per_step, self.gas_per_diff)
 
     @cached_property
     def fees_per_contract(self) -> DataFrame:
@@ -206,7 +220,7 @@ class Ledger:
             "traces", "txs", "payloads", "scanned_traces", "prepared_by_transaction", "prepared", "exclusive", "scanned_txs",
             "transactions", "flat_builtins", "builtin_gas", "block_fees", "payloads_in_range",
             "storage_counts", "steps_per_contract_block", "diffs_per_contract_block", "merged_usage",
-            "block_usage",
+            "_charged_usage", "block_usage", "priced_usage",
         ):
             other.__dict__[name] = getattr(self, name)
         return other

@@ -237,9 +237,9 @@ def fee_report_tables(
     step_totals = keep("steps_per_contract_per_block", metering.steps_per_contract_block(steps))
     merged = keep("join_steps_and_diffs", attribution.merge_usage(step_totals, diffs))
     final = keep("final", attribution.block_usage(merged, fees))
-    shares = attribution.contract_shares(attribution.resource_shares(final, gas, gas_per_step, gas_per_diff))
+    shares = attribution.contract_shares(attribution.resource_shares(final.join(gas, "block_number"), gas_per_step, gas_per_diff))
     proportions = keep("final_proportions", shares)
-    cells = attribution.fees_per_contract_block(proportions)
+    cells = attribution.fees_per_contract_block(proportions, gas_per_step, gas_per_diff)
     return keep("final_fee_amounts_divided", attribution.fees_per_contract(cells))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from fractions import Fraction
 
 from feeshare.operators import attribution
+from feeshare.operators.audits import fee_loss_by_cause
 from feeshare.plans.ledger import Ledger
 import builders
 
@@ -82,6 +84,31 @@ def test_fees_beyond_64_bits_are_exact(spark):
     assert led.block_fees.first()["block_fee"] == Decimal(18 * 10**18)
 
 
+def test_large_fee_among_uneven_contracts_loses_nothing(spark):
+    fee = 12_345_678_901_234_567_891
+    led = ledger(
+        spark,
+        [("7_0", 999_983, "0xa"), ("7_1", 7, "0xb"), ("7_2", 1, "0xc")],
+        [(7, "0x08", fee, {"pedersen_builtin": 3})],
+        [(1, 7, 0, builders.state_update({"0xa": 13, "0xd": 1, "0xe": 5}))],
+    )
+    cells = led.fee_cells.collect()
+    total = sum(r["l1_fee_per_contract_per_block"] + r["l2_fee_per_contract_per_block"] for r in cells)
+    assert len(cells) == 5 and abs(total - fee) <= len(cells)
+    assert fee_loss_by_cause(led.block_fees, led.fee_cells, led.block_usage, led.builtin_gas).isEmpty()
+    # 22 writes and contracts at 1024 gas, 999,991 steps at 0.01 and 0.96 for the builtin.
+    steps_gas, writes_gas = Fraction(999_991, 100) + Fraction(96, 100), 22 * 1024
+    want = fee * steps_gas / (steps_gas + writes_gas) * Fraction(999_983, 999_991)
+    got = next(r for r in cells if r["contract"] == "0xa")["l2_fee_per_contract_per_block"]
+    assert abs(int(got) - want) <= 1
+
+
+def test_payouts_without_a_limit_cover_every_contract(spark):
+    led = worked_example(spark)
+    rows = attribution.payout_allocations(led.ranking(None), k=None).orderBy("position").collect()
+    assert [(r["position"], r["contract"]) for r in rows] == [(1, "0xa"), (2, "0xc"), (3, "0xb")]
+
+
 def test_spellings_of_one_contract_merge(spark):
     led = ledger(
         spark,

@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+from pathlib import Path
+from urllib.parse import urlparse
 
 from feeshare.plans import jobs
 from feeshare.plans.ledger import Ledger
+from feeshare.sources.workspace import checkpoint_dir
 
 
 def plan(df) -> str:
@@ -46,11 +49,23 @@ def test_own_steps_shuffle_the_calls_once(spark, medium):
     assert text.count("Scan parquet") == 1
 
 
-def test_shared_intermediates_are_read_not_recomputed(spark, medium):
-    text = plan(Ledger(spark, medium).block_usage).split("\n\n")[0]
-    # Own steps and storage counts are read from their written files; only
-    # the transactions are scanned raw.
-    assert "Generate" not in text
+def test_fees_take_few_shuffles_after_the_counts(spark, medium):
+    text = plan(Ledger(spark, medium).keep("exclusive", "storage_counts").fee_cells)
+    # Usage by contract, block totals, one row per transaction, charges by block.
+    assert text.count("hashpartitioning(") <= 5
+    assert text.split("\n\n")[0].count("Scan parquet") == 3
+
+
+def test_tables_read_once_are_not_written(spark, medium):
+    spark.sparkContext.setCheckpointDir(f"{checkpoint_dir(spark).rstrip('/')}/unused")
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    before = sorted(folder.iterdir())
+    for name in (
+        "exclusive_steps", "negative_exclusive_steps", "function_step_usage", "caller_contract_edges",
+        "transaction_call_summary", "contract_activity_summary", "audit_step_totals", "storage_update_counts",
+    ):
+        getattr(jobs, name)(spark, medium)
+        assert sorted(folder.iterdir()) == before, name
 
 
 def test_tree_lookups_stay_inside_the_transaction_shuffle(spark, medium):
