@@ -46,26 +46,32 @@ def audit_block_coverage(tables: dict[str, DataFrame], start: int, end: int) ->
     return out
 
 
-def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
+def duplicate_keys(df: DataFrame, table_name: str, *key: str) -> DataFrame:
     """Key values occurring in more than one row; ``identical`` when all the
-    rows are equal in every column."""
-    row = comparable_row(df)
+    rows are equal in every column.
+
+    The values of several key columns are joined by ``|``.  Rows are compared by
+    their digests, so long texts are not shuffled."""
+    whole = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    row = F.sha2(F.to_json(comparable_row(df), whole), 256)
+    value = F.concat_ws("|", *(F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in key)) if len(key) > 1 else F.col(key[0]).cast("string")
     return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        df.select(*key, row.alias("_row"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
         .where(F.col("occurrences") > 1)
         .select(
             F.lit(table_name).alias("table_name"),
-            F.col(key).cast("string").alias("key_value"),
+            value.alias("key_value"),
             F.col("occurrences").cast("bigint").alias("occurrences"),
             F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
         )
     )
 
 
-def audit_duplicates(tables: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Duplicate keys of several inputs: ``(table_name, frame, key)``."""
-    parts = [duplicate_keys(df, name, key) for name, df, key in tables]
+def audit_duplicates(tables: list[tuple]) -> DataFrame:
+    """Duplicate keys of several tables: ``(table_name, frame, key column, ...)``."""
+    parts = [duplicate_keys(df, name, *key) for name, df, *key in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -296,6 +296,7 @@ class ReportRun:
     report_file: str
     conservation: DataFrame
     failed_blocks: DataFrame
+    duplicates: DataFrame
 
 
 def fee_report(
@@ -340,4 +341,12 @@ def fee_report(
     failed = failed.unionByName(
         src.in_range(stage.read_stage(spark, ws.failed_step_blocks, schemas.FAILED_BLOCKS), start, end)
     )
-    return ReportRun(report, report_file, conservation, failed)
+    return ReportRun(report, report_file, conservation, failed, finished_duplicates(spark, ws))
+
+
+def finished_duplicates(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Blocks and contracts that occur more than once in the finished usage
+    and storage tables."""
+    storage = stage.read_stage(spark, ws.storage, schemas.STORAGE_STAGE)
+    key = ("block_number", "contract")
+    return audits.audit_duplicates([("final", stage.read_table(spark, ws.table("final")), *key), ("storage", storage, *key)])

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from feeshare.operators import audits
+from feeshare.plans import loads
+from feeshare.sources import schemas, stage
 from feeshare.plans import jobs
 from feeshare.plans.ledger import Ledger
 import builders
@@ -63,3 +65,13 @@ def test_results_do_not_depend_on_partitioning(spark, medium):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_repeated_rows_of_finished_tables_are_found(spark, tmp_path):
+    # Made-up storage counts and usage; contract 0xa of block 1 is planted twice in the usage.
+    ws = loads.Workspace(str(tmp_path / "finished"))
+    storage = spark.createDataFrame([(1, "0xa", 2), (1, "0xb", 2)], schemas.STORAGE_STAGE)
+    stage.replace_blocks(spark, storage, ws.storage, schemas.STORAGE_STAGE, 1, 1)
+    usage = spark.createDataFrame([(1, "0xa", 5), (1, "0xa", None), (1, "0xb", 5), (2, "0xa", 5)], "block_number long, contract string, steps long")
+    stage.replace_table(usage, ws.table("final"))
+    assert [tuple(r) for r in loads.finished_duplicates(spark, ws).collect()] == [("final", "1|0xa", 2, False)]
