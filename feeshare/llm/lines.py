@@ -1,100 +1,122 @@
 """Find lines that repeat, exactly or with a few edits.
 
 Two lines are alike when one becomes the other with few single-character edits:
-one for every ``CHARS_PER_EDIT`` characters of the shorter line, ``MOST_EDITS`` at
-most.  A line that takes ``k`` edits is cut into ``k + 1`` segments, one of which
-every line alike still holds whole, near its old place.  Segments are indexed
-with their line's length, and lines look up just those of their substrings that
-can be such a segment.  What meets there is verified with a banded edit distance
-that advances all diagonals and edit counts together, as bits of one number.
+one for every ``CHARS_PER_EDIT`` characters of the shorter line.  A line that takes
+``k`` edits is cut into ``k + 1`` segments, one of which every line alike still
+holds whole, near its old place.  Segments are indexed with a class of line
+lengths and a rough place, and lines look up all of their substrings that can be
+such a segment.  A bitmap of the indexed segments first drops most substrings that
+no line has as a segment.  What meets is verified with a banded edit distance.
 
 Everything is a column expression, a join or an aggregate.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeshare.llm.components import connected
 from feeshare.sources.workspace import materialize
 
-MOST_EDITS = 3
 CHARS_PER_EDIT = 16
 
-_LAST = 2 * MOST_EDITS
+#: The bitmap has ``1 << BITMAP_ROWS`` rows of four 64-bit numbers at most, whatever the number of lines.
+BITMAP_ROWS = 19
 
 
 def allowed_edits(length: Column) -> Column:
-    return F.least(F.floor(length / CHARS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
+    return F.floor(length / CHARS_PER_EDIT).cast("int")
 
 
-def _diagonals(low: int, high: int) -> Column:
-    """Bits ``low`` to ``high`` of the byte of every edit count."""
-    bits = (1 << high + 1) - (1 << low)
-    return F.lit(sum(bits << 8 * edits for edits in range(MOST_EDITS + 1))).cast("bigint")
+def alike(a: Column, b: Column) -> Column:
+    """Whether two texts are within the edits that the shorter one takes."""
+    edits = allowed_edits(F.least(F.char_length(a), F.char_length(b)))
+    return F.call_function("levenshtein", a, b, edits) >= 0
 
 
-def alike(a: Column, b: Column) -> Column:
-    """Whether two texts are within the edits that the shorter one takes.
+def length_class(length: Column) -> Column:
+    """The length with all but its three leading bits cleared: the lowest of its class."""
+    rest = F.length(F.bin(length)) - 3
+    return F.call_function("shiftleft", F.call_function("shiftright", length, rest), rest)
 
-    In the state, byte ``e`` has a bit for each diagonal that ``e`` edits reach.
-    """
-    either = lambda parts: reduce(lambda x, y: x.bitwiseOR(y), parts)
-    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
-    same = lambda letters, d, c, at: F.get(letters, at + (d - MOST_EDITS)).eqNullSafe(c).cast("bigint") * (1 << d)
-    # For each character of b, the diagonals on which a has it too.  The letters of a are bound, else each look would split it again.
-    matches = bound(F.split(a, ""), lambda letters: F.transform(F.split(b, ""), lambda c, at: either(same(letters, d, c, at) for d in range(_LAST + 1))))
-
-    def consume(state: Column, match: Column) -> Column:
-        replaced = F.shiftleft(state, 8)
-        added = F.shiftleft(state.bitwiseAND(_diagonals(1, _LAST)), 7)
-        return either([state.bitwiseAND(match * _diagonals(0, 0)), replaced, added]).bitwiseAND(_diagonals(0, _LAST))
-
-    # Leaving out characters of a costs an edit and moves a diagonal up for each.
-    skip = lambda state: either([state, *(F.shiftleft(state, 9 * n).bitwiseAND(_diagonals(n, _LAST)) for n in range(1, MOST_EDITS + 1))])
-    start = sum(((2 << edits) - 1) << (8 * edits + MOST_EDITS) for edits in range(MOST_EDITS + 1))
-    end = F.aggregate(matches, F.lit(start).cast("bigint"), lambda state, match: bound(consume(state, match), skip))
-    apart = F.char_length(a) - F.char_length(b)
-    edits = allowed_edits(F.least(F.char_length(a), F.char_length(b)))
-    reached = F.call_function("shiftright", end, 8 * edits + MOST_EDITS + apart).bitwiseAND(F.lit(1).cast("bigint")) == 1
-    return F.when((a == b) | (F.abs(apart) > edits), a == b).otherwise(reached)
+
+def segment_size(low: Column) -> Column:
+    """Characters of a segment in the class from ``low`` on; all segments of a line fit into it."""
+    edits = allowed_edits(low)
+    return F.floor(CHARS_PER_EDIT * edits / (edits + 1)).cast("int")
+
+
+def _segment(begin: Column) -> Column:
+    """The hash of the segment of ``letters``, four bytes each, from ``begin`` on."""
+    return F.xxhash64("low", F.substring("letters", 4 * begin + 1, 4 * F.col("size")))
+
+
+def _spot(middle: Column) -> Column:
+    """A rough place, from twice the distance to the line's middle."""
+    return F.floor(middle / F.floor(F.col("low") / 4)).cast("int")
+
+
+def _bitmap_place(segment: Column) -> tuple[Column, Column, Column]:
+    """A segment's row in the bitmap, its number there, and its two bits."""
+    bit = lambda skip: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(segment, skip).bitwiseAND(F.lit(63)).cast("int"))
+    row = segment.bitwiseAND(F.lit((1 << BITMAP_ROWS) - 1))
+    return row, F.shiftrightunsigned(segment, 40).bitwiseAND(F.lit(3)), bit(44).bitwiseOR(bit(52))
 
 
-def segment_keys(line: Column) -> Column:
-    """Keys under which a line is indexed (``home``) or looks for shorter ones.
+def segment_keys(lines: DataFrame) -> DataFrame:
+    """Keys under which lines are indexed (``home``) or look for shorter ones.
 
-    A segment that is the ``i``-th of ``k + 1`` has at most ``i`` edits before it or
-    ``k - i`` after it in some pair of equal segments, which bounds its shift.
+    Of ``k + 1`` segments and ``k`` edits, some segment without edits has as many
+    edits before it as segments.  Measured from the middles of both lines it has
+    moved by ``k / 2`` characters at most.
     """
-    size = F.char_length(line)
-    found = []
-    for shorter in range(MOST_EDITS + 1):
-        length = size - shorter
-        edits = allowed_edits(length)
-        for i in range(MOST_EDITS + 1):
-            begin, end = F.floor(length * i / (edits + 1)), F.floor(length * (i + 1) / (edits + 1))
-            for shift in range(max(-i, shorter - MOST_EDITS), min(i, MOST_EDITS) + 1):
-                home = shorter == 0 and shift == 0
-                fits = (edits >= max(i, shorter, 1)) & (F.abs(F.lit(shift - shorter)) <= edits - i) & (begin + shift >= 0) & (end + shift <= size)
-                part = F.substring(line, (begin + shift + 1).cast("int"), (end - begin).cast("int"))
-                found.append(F.when(fits, F.struct(F.xxhash64(length, F.lit(i), part).alias("key"), F.lit(home).alias("home"))))
-    return F.filter(F.array(*found), lambda x: x.isNotNull())
+    sized = lines.select("id", F.encode("line", "UTF-32").alias("letters")).withColumn("length", F.floor(F.octet_length("letters") / 4).cast("int"))
+    sized = sized.withColumn("edits", allowed_edits(F.col("length"))).withColumn("own", length_class(F.col("length")))
+    begin_of = lambda i: F.floor(F.col("length").cast("long") * i / (F.col("edits") + 1)).cast("int")
+
+    cut = sized.withColumn("low", F.col("own")).withColumn("size", segment_size(F.col("low"))).withColumn("i", F.explode(F.sequence(F.lit(0), "edits")))
+    begin = begin_of(F.col("i"))
+    homes = cut.select(_segment(begin).alias("segment"), _spot(2 * begin - F.col("length")).alias("spot"))
+    # The bitmap holds segments as such and with their place: few lookups pass the first test, and only those take the second.
+    marks = homes.select(F.explode(F.array("segment", F.xxhash64("segment", "spot"))).alias("mark"))
+
+    row, number, bits = _bitmap_place(F.col("mark"))
+    parts = [F.bit_or(F.when(number == n, bits).otherwise(F.lit(0).cast("bigint"))).alias(f"bits{n}") for n in range(4)]
+    bitmap = F.broadcast(materialize(marks.groupBy(row.alias("row")).agg(*parts), "bitmap"))
+
+    def marked(rows: DataFrame, column: str) -> DataFrame:
+        row, number, bits = _bitmap_place(F.col(column))
+        held = F.when(number == 0, F.col("bits0")).when(number == 1, F.col("bits1")).when(number == 2, F.col("bits2")).otherwise(F.col("bits3"))
+        return rows.withColumn("row", row).join(bitmap, "row").where(held.bitwiseAND(bits) == bits).select(*rows.columns)
+
+    # The shortest line alike has 16/17 of the length, which may lie in the class below.
+    shortest = F.greatest(F.ceil(F.col("length") * CHARS_PER_EDIT / (CHARS_PER_EDIT + 1)).cast("int"), F.lit(CHARS_PER_EDIT))
+    classes = F.array_distinct(F.array(F.col("own"), length_class(shortest)))
+    looks = sized.withColumn("low", F.explode(classes)).withColumn("size", segment_size(F.col("low")))
+    looks = looks.withColumn("begin", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size"))))
+    looks = looks.select("id", "own", "low", "length", "edits", "begin", _segment(F.col("begin")).alias("segment"))
+    looks = marked(looks, "segment")
+    middle = 2 * F.col("begin") - F.col("length")
+    spots = F.array_distinct(F.array(_spot(middle - F.col("edits")), _spot(middle + F.col("edits"))))
+    number_of = F.ceil(F.col("begin").cast("long") * (F.col("edits") + 1) / F.col("length"))
+    indexed = (F.col("low") == F.col("own")) & (begin_of(number_of) == F.col("begin"))
+    looks = looks.select("id", "segment", F.when(indexed, _spot(middle)).alias("home"), F.explode(spots).alias("spot"))
+    return marked(looks.select("id", F.xxhash64("segment", "spot").alias("key"), F.col("home").eqNullSafe(F.col("spot")).alias("home")), "key")
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """The group of every line that is like another one: ``node``, ``component``.
 
-    ``lines`` (``id``, ``line``) holds each text once.  A group is a chain of lines
-    alike.  Lines that meet under a key are compared with the smallest id there;
-    only those still in different groups after that meet each other.
+    ``lines`` (``id``, ``line``) holds each text once, of ``CHARS_PER_EDIT``
+    characters at least.  A group is a chain of lines alike.  Lines that meet under
+    a key are compared with the smallest id there; only those still in different
+    groups after that meet each other.
     """
-    keys = lines.select("id", F.explode(segment_keys(F.col("line"))).alias("k")).select("id", "k.*")
-    keys = materialize(keys, "segment-keys")
+    keys = materialize(segment_keys(lines), "segment-keys")
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("tail"), F.max("home").alias("used")).where("used AND head < tail").select("key", "head")
-    met = materialize(keys.join(heads, "key"), "segments-met")
+    # A line may hold a segment many times.
+    met = materialize(keys.join(heads, "key").groupBy("key", "id").agg(F.max("home").alias("home"), F.min("head").alias("head")), "segments-met")
 
     def verified(pairs: DataFrame) -> DataFrame:
         one, two = (lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")

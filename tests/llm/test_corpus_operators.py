@@ -62,13 +62,13 @@ def test_repeated_bytes_go(odd_docs):
 
 def test_line_groups_are_the_chains_of_lines_alike(spark):
     rng = random.Random(8)
-    bases = ["".join(rng.choice("abc dé") for _ in range(n)) for n in (16, 17, 31, 32, 47, 48, 49, 90, 200) for _ in range(3)]
-    texts = sorted({altered(b, k, rng) for b in bases for k in (0, 1, 1, 2, 3, 4)})
+    bases = ["".join(rng.choice("abc dé") for _ in range(n)) for n in (16, 17, 31, 32, 47, 48, 49, 90, 200, 330) for _ in range(3)]
+    texts = sorted({altered(b, k, rng) for b in bases for k in (0, 1, 1, 2, 3, 4, len(b) // 16, len(b) // 14)})
     texts = [t for t in texts if len(t) >= lines.CHARS_PER_EDIT]
     own = list(range(len(texts)))
     for i, a in enumerate(texts):
         for j, b in enumerate(texts[:i]):
-            if edits(a, b) <= min(3, min(len(a), len(b)) // 16):
+            if edits(a, b) <= min(len(a), len(b)) // 16:
                 low, high = sorted((own[i], own[j]))
                 own = [low if x == high else x for x in own]
     found = lines.line_groups(spark.createDataFrame(list(enumerate(texts)), "id long, line string"))
@@ -76,6 +76,16 @@ def test_line_groups_are_the_chains_of_lines_alike(spark):
     assert [got.get(i, i) for i in range(len(texts))] == own
 
 
+def test_long_lines_take_edits_by_their_length(spark):
+    rng = random.Random(9)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(1600))
+    # Edits at even distances leave the shortest equal runs.
+    spread = lambda n, new: "".join(new if i % (1600 // n) == 7 else c for i, c in enumerate(line))
+    texts = [line, spread(100, "X"), spread(100, ""), spread(160, "Y"), line[:700] + "another word" + line[712:]]
+    found = lines.line_groups(spark.createDataFrame(list(enumerate(texts)), "id long, line string"))
+    assert {r.node: r.component for r in found.collect()} == {0: 0, 1: 0, 4: 0}
+
+
 def test_repeated_lines_keep_the_first(spark):
     long = "this line is long enough for one edit"
     docs = spark.createDataFrame([(1, "a", f"{long}\n\nx"), (2, "a", f"x\n{long}!\nnew"), (3, None, None), (4, "b", "")], DOCS)
