@@ -1,7 +1,8 @@
 """Turn raw documents into shards for training.
 
 Each stage takes the documents that the one before kept and returns those that
-it keeps; the last returns their places in the shards.
+it keeps; the last returns their places in the shards.  Ids may be null or occur
+several times: stages tell rows apart by numbers of their own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from feeshare.sources.workspace import materialize
 SHARDS = 40
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that every use sees the same numbers."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely of bad quality than of good."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -22,21 +28,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = near_copies.near_copy_groups(docs)
-    spare = groups.where("doc_id <> group_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti")
+    """Keep one document of every group of near copies: the smallest id's, a null one's last."""
+    rows = numbered(docs)
+    groups = near_copies.near_copy_groups(rows, id_col="_row").select("_row", "group_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return decontamination.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return decontamination.without_leaks(numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_row").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    plan = mixing.mixed(docs).select(F.col("doc_id").alias("_id"), "passes").where("passes > 0")
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*docs.columns)
+    rows = numbered(docs)
+    plan = mixing.mixed(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "passes").where("passes > 0")
+    return rows.join(plan, "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*docs.columns)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
