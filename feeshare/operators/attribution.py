@@ -59,12 +59,31 @@ def block_usage(usage: DataFrame, fees: DataFrame) -> DataFrame:
     return totals.join(fees, "block_number")
 
 
+def block_totals(usage: DataFrame, charges: DataFrame) -> DataFrame:
+    """One row per block with the totals of ``block_usage`` and whatever
+    ``charges`` has per block; only blocks that have both."""
+    totals = usage.groupBy("block_number").agg(
+        F.sum("steps_per_contract").cast("bigint").alias("steps_per_block"),
+        F.sum("diffs_per_contract").cast("bigint").alias("diffs_per_block"),
+        F.count(F.when(F.col("diffs_per_contract") != 0, True)).cast("bigint").alias("contracts_per_block"),
+    )
+    return totals.join(charges, "block_number")
+
+
 def _gas(gas_per_step, gas_per_diff):
     g2 = F.col("builtin_gas") + exact(gas_per_step) * F.col("steps_per_block")
     g1 = exact(gas_per_diff) * (F.col("diffs_per_block") + F.col("contracts_per_block"))
     return g2, g1
 
 
+def computation_share(gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> F.Column:
+    """The proportion of its fee that a block spent on computation; null when
+    the builtin gas is null or the total gas is 0."""
+    g2, g1 = _gas(gas_per_step, gas_per_diff)
+    ok = F.col("builtin_gas").isNotNull() & (g1 + g2 != 0)
+    return F.when(ok, g2.cast("double") / (g1 + g2).cast("double"))
+
+
 def resource_shares(usage: DataFrame, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> DataFrame:
     """Each block's split between computation and storage, in proportion to
     their gas; null when the builtin gas is null or the total gas is 0.
@@ -100,6 +119,19 @@ def contract_shares(shares: DataFrame) -> DataFrame:
     )
 
 
+def exact_part(amount: F.Column, share: F.Column, whole: F.Column, width: str) -> F.Column:
+    """``amount * share / whole``, calculated exactly and rounded once to whole
+    wei, halves away from 0; null when ``whole`` is 0.
+
+    A decimal quotient keeps six digits, so the remainder decides about halves."""
+    product = amount.cast(FEE_TYPE) * share.cast(width)
+    size, by = F.abs(product), F.abs(whole.cast(width))
+    down = F.floor(size / by).cast(WEI)
+    up = F.when(2 * (size - down * by) >= by, 1).otherwise(0)
+    sign = F.when((product < 0) != (whole < 0), -1).otherwise(1)
+    return F.when(whole != 0, (sign * (down + up)).cast(WEI))
+
+
 def _part(amount, share, whole, width: str) -> F.Column:
     """``amount * share / whole`` in whole wei; null when ``whole`` is 0."""
     part = amount.cast(FEE_TYPE) * share.cast(width) / whole.cast(width)
@@ -114,6 +146,13 @@ def split_fee(gas_per_step, gas_per_diff) -> tuple[F.Column, F.Column]:
     return (F.col("block_fee") - l2).cast(WEI), l2
 
 
+def computation_part(amount: F.Column, gas_per_step=GAS_PER_STEP, gas_per_diff=GAS_PER_DIFF) -> F.Column:
+    """The part of ``amount`` that the row's block spent on computation, exactly
+    rounded; null where ``resource_shares`` has no proportions."""
+    g2, g1 = _gas(gas_per_step, gas_per_diff)
+    return exact_part(amount, g2, g1 + g2, GAS_SHARE_TYPE)
+
+
 def contract_amounts(gas_per_step, gas_per_diff) -> tuple[F.Column, F.Column]:
     """A contract's part of its block's fee for storage (L1) and computation
     (L2); null when the block's is, or when the block has no steps."""

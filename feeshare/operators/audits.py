@@ -78,6 +78,29 @@ def audit_duplicates(tables: list[tuple]) -> DataFrame:
     return out
 
 
+def repeated_rows(df: DataFrame, *key: str) -> DataFrame:
+    """Values of ``key`` that several rows share, nulls being equal, with the
+    number of those rows."""
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
+
+
+def audit_repeats(df: DataFrame, table_name: str, *key: str) -> DataFrame:
+    """One row on how often the rows of a table repeat each other in ``key``."""
+    repeated = F.col("occurrences") > 1
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")).agg(
+        F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count(F.when(repeated, True)).cast("bigint").alias("repeated_keys"),
+        F.count(F.lit(1)).alias("_values"),
+    )
+    return counts.select(
+        F.lit(table_name).alias("table_name"),
+        "row_count",
+        "repeated_keys",
+        (F.col("row_count") - F.col("_values")).cast("bigint").alias("extra_rows"),
+        (F.col("repeated_keys") == 0).alias("passed"),
+    )
+
+
 def audit_step_totals(exclusive: DataFrame, expected: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """Per explorer block: own steps of calls whose id has neither ``v`` nor
     ``f``, against the explorer's total."""

@@ -149,7 +149,13 @@ def call_parents(prepared: DataFrame) -> DataFrame:
 
 def exclusive_steps(prepared: DataFrame) -> DataFrame:
     """Every prepared call with ``individual_steps``: its steps minus the
-    summed steps of its direct children.
+    summed steps of its direct children."""
+    return own_steps_by_transaction(prepared).select(*EXCLUSIVE_COLUMNS)
+
+
+def own_steps_by_transaction(prepared: DataFrame) -> DataFrame:
+    """``exclusive_steps`` with the transaction id kept in ``_tx``, by which the
+    rows stay partitioned.
 
     Each call contributes two records keyed within its transaction: itself
     under its own id, and its steps under its candidate parent's id.  One
@@ -181,6 +187,7 @@ def exclusive_steps(prepared: DataFrame) -> DataFrame:
         F.sum("r.child_steps").alias("_children"),
     )
     return per_key.where(F.col("call").isNotNull()).select(
+        TX,
         *[F.col(f"call.{c}").alias(c) for c in EXCLUSIVE_COLUMNS if c != "individual_steps"],
         (F.col("call.steps") - F.col("_children")).cast("bigint").alias("individual_steps"),
     )

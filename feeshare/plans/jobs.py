@@ -8,13 +8,15 @@ chain's calls.  Parameters default to the production values.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeshare.functions.addresses import normalized, padded
 from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP
 from feeshare.functions.ranking import global_positions
-from feeshare.operators import attribution, audits, calltree, insights, labels
+from feeshare.operators import attribution, audits, calltree, insights, labels, months, transactions
 from feeshare.plans import loads
 from feeshare.plans.ledger import Ledger
 from feeshare.sources import ledger as src
@@ -22,7 +24,9 @@ from feeshare.sources import schemas, stage
 from feeshare.sources.lookup_csv import read_lookup_csv as read_lookup_csv_file
 from feeshare.sources.report_csv import read_report_csv
 from feeshare.sources.state_updates import parsed_fetches
-from feeshare.sources.workspace import work_folder
+from feeshare.sources.workspace import materialize, work_folder
+
+log = logging.getLogger(__name__)
 
 DEFAULT_K = 10_000
 DEFAULT_LABEL_N = 1000
@@ -241,6 +245,49 @@ def approx_fee_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_fee_quantiles(Ledger(spark, folder).fees_per_contract)
 
 
+# Payers, users and months ---------------------------------------------------
+
+def fee_cells_by_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paid fee, split between storage and computation, with the account that paid it."""
+    return Ledger(spark, folder).fee_cells_by_transaction
+
+
+def contract_payer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How many accounts pay for each contract's computation and how much the largest pays."""
+    ledger = Ledger(spark, folder)
+    return transactions.contract_payer_concentration(ledger.fee_cells_by_transaction, ledger.usage_by_transaction)
+
+
+def entry_contract_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Computation fees credited to the contracts that users call directly."""
+    ledger = Ledger(spark, folder).keep("usage_by_entry")
+    return transactions.entry_contract_fees(ledger.usage_by_entry, ledger.charged_blocks(ledger.usage_by_entry))
+
+
+def contract_fee_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's fee by calendar month beside the month before; the total
+    fee of blocks without a time is logged."""
+    ledger = Ledger(spark, folder)
+    monthly = materialize(months.monthly_fees(ledger.fee_cells, ledger.blocks), "monthly-fees")
+    undated = months.undated_fee(monthly).first()["fee"]
+    if undated:
+        log.warning("%s wei of fees belong to blocks without a time and are in no month", undated)
+    return months.contract_fee_trend(monthly)
+
+
+def payout_rounds(spark: SparkSession, folder: str, rate: float = 0.10, minimum: float = 0.000135) -> DataFrame:
+    """Monthly payouts that carry amounts below ``minimum`` ETH over, with each
+    round's payments written as a list, largest first."""
+    ledger = Ledger(spark, folder)
+    rounds = months.payout_rounds(months.monthly_fees_of_all_blocks(ledger.fee_cells, ledger.blocks), rate, minimum)
+    return loads.pay_rounds(rounds, _workspace(spark, "rounds"))
+
+
+def payout_corrections(spark: SparkSession, folder: str, rate: float = 0.10, least_eth: float = 1e-9) -> DataFrame:
+    """Contracts whose payout changed because state updates were fetched again."""
+    return Ledger(spark, folder).fetch_corrections(rate, least_eth)
+
+
 # Labels --------------------------------------------------------------------
 
 def _candidates(ledger: Ledger, n: int = DEFAULT_LABEL_N) -> DataFrame:
@@ -304,6 +351,18 @@ def audit_duplicates(spark: SparkSession, folder: str, start=None, end=None) ->
     return audits.audit_duplicates(_duplicate_inputs(_ranged(spark, folder, start, end)))
 
 
+def audit_finished_duplicates(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Load and finish a range, then check the stored step, storage and usage
+    tables for repeated rows; a failing table's repeated values are written
+    beside it."""
+    ledger = _ranged(spark, folder, start, end)
+    ws = _workspace(spark, "finished")
+    loads.exclusive_steps_load(spark, ledger.traces, ws, ledger.start, ledger.end)
+    loads.storage_diffs_load(spark, ledger.payloads, ws, ledger.start, ledger.end)
+    loads.fee_report_tables(spark, ledger.txs, ws, ledger.start, ledger.end)
+    return loads.audit_finished(spark, ws)
+
+
 def audit_step_totals(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Own steps per block, without validation and fee calls, against the explorer's totals."""
     ledger = _ranged(spark, folder, start, end)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP
-from feeshare.operators import attribution, calltree, metering
+from feeshare.operators import attribution, calltree, corrections, metering, transactions
 from feeshare.sources import ledger as src
 from feeshare.sources.state_updates import block_state_updates, fetch_outcomes, parse_state_updates
 from feeshare.sources.workspace import materialize
@@ -84,6 +84,10 @@ class Ledger:
     def explorer_steps(self) -> DataFrame:
         return self.table("explorer_steps")
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return self.table("blocks")
+
     @cached_property
     def label_responses(self) -> DataFrame:
         return self.table("label_responses")
@@ -116,6 +120,14 @@ class Ledger:
         """Own steps of every call."""
         return calltree.exclusive_steps(self.prepared_by_transaction)
 
+    @cached_property
+    def usage_by_transaction(self) -> DataFrame:
+        return transactions.usage_by_transaction(self.exclusive)
+
+    @cached_property
+    def usage_by_entry(self) -> DataFrame:
+        return transactions.usage_by_entry(calltree.own_steps_by_transaction(self.prepared_by_transaction))
+
     # Transactions ---------------------------------------------------------
     @cached_property
     def scanned_txs(self) -> DataFrame:
@@ -186,6 +198,37 @@ class Ledger:
         """Block usage with the block's builtin gas, of blocks with builtin counters."""
         return self._charged_usage.where("has_builtins").drop("has_builtins")
 
+    def charged_blocks(self, steps: DataFrame) -> DataFrame:
+        """Totals and charges of every block that has builtin counters, from
+        rows of ``steps_per_contract`` at any grain within a block."""
+        counts = self.storage_counts.withColumnRenamed("updates_per_block", "diffs_per_contract")
+        charges = metering.block_charges(self.transactions).where("has_builtins").drop("has_builtins")
+        return attribution.block_totals(attribution.merge_usage(steps, counts), charges)
+
+    def cells_of(self, steps: DataFrame, counts: DataFrame) -> DataFrame:
+        """Fees per block and contract from given own steps and storage counts."""
+        usage = attribution.merge_usage(steps, counts.withColumnRenamed("updates_per_block", "diffs_per_contract"))
+        priced = attribution.block_usage(usage, metering.block_charges(self.transactions).where("has_builtins"))
+        return attribution.fees_per_contract_block(priced, self.gas_per_step, self.gas_per_diff)
+
+    def fetch_corrections(self, rate: float, least_eth: float) -> DataFrame:
+        """Payouts by each block's first fetch against those by all fetches."""
+        fetches = self._kept(corrections.two_fetches(self.parsed_updates), "fetches")
+        steps = self._kept(self.steps_per_contract_block.drop("steps_per_block"), "steps")
+        now = metering.count_storage_writes(fetches)
+        first = metering.count_storage_writes(fetches.select("block_number", F.col("first_diffs").alias("diffs")))
+        changed = corrections.changed_blocks(fetches)
+        there = lambda df: df.join(changed, "block_number", "left_semi")
+        before, after = self.cells_of(there(steps), there(first)), self.cells_of(there(steps), there(now))
+        return corrections.fee_corrections(self.cells_of(steps, now), before, after, ("published_eth", "corrected_eth"), least_eth, rate)
+
+    @cached_property
+    def fee_cells_by_transaction(self) -> DataFrame:
+        """The fee of every transaction; its calls are written once."""
+        self.keep("usage_by_transaction")
+        usage = self.usage_by_transaction
+        return transactions.fee_cells_by_transaction(self.transactions, usage, self.charged_blocks(usage))
+
     @cached_property
     def resource_shares(self) -> DataFrame:
         return attribution.resource_shares(self.priced_usage, self.gas_per_step, self.gas_per_diff)

@@ -109,6 +109,10 @@ class Workspace:
     def name_list(self, version) -> str:
         return self._at(f"names/names_v{version}.csv")
 
+    @property
+    def payments(self) -> str:
+        return self._at("payments")
+
     @property
     def reports(self) -> str:
         return self._at("reports")
@@ -344,9 +348,49 @@ def fee_report(
     return ReportRun(report, report_file, conservation, failed, finished_duplicates(spark, ws))
 
 
+def _finished(spark: SparkSession, ws: Workspace) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The finished tables as stored, each with the columns that must not repeat."""
+    final = stage.read_table(spark, ws.table("final"))
+    return {
+        "steps": (stage.read_stage(spark, ws.steps, schemas.STEP_STAGE), ("trace_id",)),
+        "storage": (stage.read_stage(spark, ws.storage, schemas.STORAGE_STAGE), tuple(schemas.STORAGE_STAGE.fieldNames())),
+        "final": (final, tuple(final.columns)),
+    }
+
+
+def audit_finished(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Check the finished tables for rows that would count usage twice.
+
+    One row per table.  The repeated values of a table that fails are written to
+    the workspace's ``repeated_{table}`` and logged by path.
+    """
+    tables = _finished(spark, ws)
+    rows = [audits.audit_repeats(df, name, *key) for name, (df, key) in tables.items()]
+    found = stage.replace_table(rows[0].unionByName(rows[1]).unionByName(rows[2]), ws.table("finished_duplicates"))
+    for r in found.where(~F.col("passed")).collect():
+        df, key = tables[r["table_name"]]
+        path = ws.table(f"repeated_{r['table_name']}")
+        stage.replace_table(audits.repeated_rows(df, *key), path)
+        log.warning("%s values repeat in table %s; see %s", r["repeated_keys"], r["table_name"], path)
+    return found
+
+
 def finished_duplicates(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Blocks and contracts that occur more than once in the finished usage
     and storage tables."""
     storage = stage.read_stage(spark, ws.storage, schemas.STORAGE_STAGE)
     key = ("block_number", "contract")
     return audits.audit_duplicates([("final", stage.read_table(spark, ws.table("final")), *key), ("storage", storage, *key)])
+
+
+# Payouts ----------------------------------------------------------------------
+
+def pay_rounds(rounds: DataFrame, ws: Workspace) -> DataFrame:
+    """Store the rounds and write each month's payments as CSV, largest first:
+    the files of a month follow each other by name."""
+    stored = stage.replace_table(rounds, ws.table("payout_rounds"))
+    order = [F.col("month"), F.col("paid_eth").desc(), F.col("contract")]
+    payments = stored.where("paid_eth > 0").select("month", "contract", "paid_eth").repartitionByRange(*order).sortWithinPartitions(*order)
+    amount = F.format_string("%.20f", "paid_eth").alias("paid_eth")
+    payments.select("month", "contract", amount).write.partitionBy("month").option("header", True).csv(ws.payments)
+    return stored

@@ -58,6 +58,10 @@ EXPLORER_STEPS = T.StructType(
     [T.StructField("block_number", T.LongType()), T.StructField("steps", T.LongType())]
 )
 
+BLOCKS = T.StructType(
+    [T.StructField("block_number", T.LongType()), T.StructField("block_time", T.TimestampType())]
+)
+
 LABEL_RESPONSES = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -73,6 +77,7 @@ INPUTS = {
     "txs": TXS,
     "state_payloads": STATE_PAYLOADS,
     "explorer_steps": EXPLORER_STEPS,
+    "blocks": BLOCKS,
     "label_responses": LABEL_RESPONSES,
 }
 
