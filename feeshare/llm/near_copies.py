@@ -18,6 +18,7 @@ groups are the connected components of verified pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeshare.llm import words
-from feeshare.llm.components import connected
+from feeshare.llm.linking import alike_groups
 from feeshare.sources.workspace import materialize
 
 WIDTH = 5
@@ -34,14 +35,11 @@ BANDS = 24
 ROWS = 5
 
 
-def bags(shingle: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (text, shingle) pairs in order, with their counts."""
-    order = np.lexsort((shingle, doc))
-    s, d = shingle[order], doc[order]
-    new = np.ones(len(s), dtype=bool)
-    new[1:] = (s[1:] != s[:-1]) | (d[1:] != d[:-1])
-    first = np.flatnonzero(new)
-    return s[first], d[first], np.diff(np.append(first, len(s)))
+def shingle_bags(texts: pa.Array, width: int = WIDTH) -> Iterator[tuple]:
+    """Per slice of texts: index of the first, number of texts, and their
+    distinct shingles with text and count."""
+    for i, found, offsets in words.hashes(texts):
+        yield i, len(offsets) - 1, *words.bags(*words.shingles(found, offsets, width))
 
 
 def signatures(shingle: np.ndarray, doc: np.ndarray, count: np.ndarray, n_docs: int, size: int) -> np.ndarray:
@@ -85,56 +83,25 @@ def signatures(shingle: np.ndarray, doc: np.ndarray, count: np.ndarray, n_docs:
 
 def _signed(texts: pa.Array, width: int, bands: int, rows: int) -> Iterator[pa.StructArray]:
     """Number of shingles, identity of the multiset and band keys of each text."""
-    for _, found, offsets in words.hashes(texts):
-        n = len(offsets) - 1
-        shingle, doc = words.shingles(found, offsets, width)
-        shingle, doc, count = bags(shingle, doc)
+    for _, n, shingle, doc, count in shingle_bags(texts, width):
         won = signatures(shingle, doc, count, n, bands * rows)
         keys = np.zeros((n, bands), np.uint64)
         for r in range(rows):
             keys = words.mix(keys + won[:, r::rows] + np.arange(1, bands + 1, dtype=np.uint64) * words.PRIME)
         total = np.bincount(doc, weights=count, minlength=n).astype(np.int64)
-        part = [np.zeros(n, np.uint64), np.zeros(n, np.uint64)]
-        for side, salt in zip(part, (1, 2), strict=True):
-            np.add.at(side, doc, words.mix((shingle ^ np.uint64(salt)) * words.PRIME) * (2 * count.astype(np.uint64) + np.uint64(1)))
+        part = words.identity(shingle, doc, count, n)
         yield pa.StructArray.from_arrays(
             [
                 pa.array(total),
-                pa.array(part[0].view(np.int64)),
-                pa.array(part[1].view(np.int64)),
+                pa.array(part[0]),
+                pa.array(part[1]),
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(keys.ravel().view(np.int64))),
+                words.sketch(shingle, doc, count, n),
             ],
-            names=["size", "bag1", "bag2", "bands"],
+            names=["size", "bag1", "bag2", "bands", "sketch"],
         )
 
 
-def overlap(left: pa.Array, right: pa.Array, width: int = WIDTH) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingle multisets of text pairs."""
-    out = []
-    pairs = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
-    n = len(left)
-    order = np.arange(2 * n).reshape(2, n).T.ravel()  # the two texts of a pair side by side
-    for start in range(0, n, 64):
-        pick = pa.array(order[2 * start : 2 * (start + 64)])
-        found = [(i, w, o) for i, w, o in words.hashes(pairs.take(pick))]
-        word = np.concatenate([w for _, w, _ in found])
-        ends, base = [np.zeros(1, np.int64)], 0
-        for _, w, o in found:
-            ends.append(o[1:] + base)
-            base += len(w)
-        shingle, doc = words.shingles(word, np.concatenate(ends), width)
-        shingle, doc, count = bags(shingle, doc)
-        pair = doc // 2
-        by = np.lexsort((doc, shingle, pair))
-        shingle, pair, count = shingle[by], pair[by], count[by]
-        same = (shingle[1:] == shingle[:-1]) & (pair[1:] == pair[:-1])
-        m = len(pick) // 2
-        both = np.bincount(pair[1:][same], weights=np.minimum(count[1:], count[:-1])[same], minlength=m)
-        total = np.bincount(pair, weights=count, minlength=m)
-        out.append(np.divide(both, total - both, out=np.zeros(m), where=total > both))
-    return np.concatenate(out) if out else np.zeros(0)
-
-
 def near_copy_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -152,15 +119,12 @@ def near_copy_groups(
     no word are never linked.  Ids must be unique; rows with a null id are
     grouped by text like others but have no id to name their group by.
 
-    Documents with equal multisets are first counted as one.  In each band's
-    bucket every member is then compared with the bucket's smallest member
-    only.  Buckets that still hold several groups after that are compared
-    across groups, so no link between groups is lost and no large group of
-    copies is ever expanded into pairs.
+    Documents with equal multisets are first counted as one; the rest meet in
+    the buckets of their bands (see ``linking``).
     """
-    spark = docs.sparkSession
+    read = partial(shingle_bags, width=width)
 
-    @F.arrow_udf("struct<size:bigint,bag1:bigint,bag2:bigint,bands:array<bigint>>")
+    @F.arrow_udf("struct<size:bigint,bag1:bigint,bag2:bigint,bands:array<bigint>,sketch:array<bigint>>")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = list(_signed(texts, width, bands, rows))
@@ -168,48 +132,16 @@ def near_copy_groups(
 
     @F.arrow_udf("double")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(overlap(left, right, width))
+        return pa.array(words.overlap(left, right, read))
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signs = materialize(texts.select("id", signed("text").alias("s")).select("id", "s.*"), "signatures")
     bag = ["bag1", "bag2", "size"]
     worded = signs.where("size > 0")
-    one = materialize(worded.groupBy(*bag).agg(F.min("id").alias("rep"), F.first("bands").alias("bands")), "bags")
+    one = materialize(worded.groupBy(*bag).agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "bags")
     one = one.where("rep IS NOT NULL")
-    members = one.select("rep", "size", F.explode(F.arrays_zip(F.sequence(F.lit(1), F.lit(bands)).alias("band"), "bands")).alias("b")).select("rep", "size", F.col("b.band").alias("band"), F.col("b.bands").alias("key"))
-    heads = members.groupBy("band", "key").agg(F.min("rep").alias("head"), F.max("rep").alias("tail"), F.min_by("size", "rep").alias("head_size")).where("head < tail").drop("tail")
-
-    def verified(pairs: DataFrame, purpose: str) -> DataFrame:
-        a = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
-        b = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
-        sides = pairs.join(b, "b").join(a, "a")
-        return materialize(sides.where(alike("left", "right") >= similarity).select("a", "b"), purpose)
-
-    comparable = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    first = (
-        members.join(heads, ["band", "key"])
-        .where((F.col("rep") != F.col("head")) & comparable(F.col("size"), F.col("head_size")))
-        .select(F.col("head").alias("a"), F.col("rep").alias("b"))
-        .distinct()
-    )
-    links = verified(first, "near-links")
-    groups = connected(links)
-
-    # Buckets whose members are not yet all in one group.
-    placed = members.join(groups, F.col("rep") == F.col("node"), "left").select("band", "key", "rep", "size", F.coalesce("component", "rep").alias("own"))
-    mixed = placed.groupBy("band", "key").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most").select("band", "key")
-    rest = materialize(placed.join(mixed, ["band", "key"]), "mixed-buckets")
-    x, y = rest.alias("x"), rest.alias("y")
-    across = (
-        x.join(y, ["band", "key"])
-        .where((F.col("x.own") < F.col("y.own")) & comparable(F.col("x.size"), F.col("y.size")))
-        .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    more = verified(across, "more-links")
-    if not more.isEmpty():
-        groups = connected(links.union(more))
+    members = one.select(F.explode("bands").alias("key"), F.col("rep").alias("id"), "size")
+    groups = alike_groups(members, texts, alike, one.select(F.col("rep").alias("id"), "sketch"), similarity)
 
     named = one.join(groups, F.col("rep") == F.col("node"), "left").select(*bag, F.coalesce("component", "rep").alias("group_id"))
     out = signs.select("id", *bag).join(named, bag, "left").select("id", F.coalesce("group_id", "id").alias("group_id"))

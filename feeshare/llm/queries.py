@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeshare.llm import decontamination, inner_products, lines, mixing, near_copies, quality, repeats, sharding
+from feeshare.llm import decontamination, divergence, inner_products, lines, mixing, near_copies, quality, repeats, sharding, shingle_sets, spellings
 
 SHARDS = 40
 
@@ -76,3 +76,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return inner_products.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of documents whose three-word shingles are 90 % the same."""
+    return shingle_sets.similar_sets(_table(spark, folder, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of others, and the words it uses most."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with the commoner word that it may be a variant of."""
+    return spellings.spelling_forms(_table(spark, folder, "documents"))

@@ -7,13 +7,15 @@ is bounded by ``BLOCK`` bytes of text at a time plus eight bytes per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
+# 64-bit numbers in a sketch.
+SKETCH = 8
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(PRIME), -1, 1 << 64))
 
@@ -95,6 +97,7 @@ def hashes(texts: pa.Array, lower: bool = True, classes: np.ndarray = WORD) -> I
     for i, j in slices(starts):
         begin, end = int(starts[i]), int(starts[j])
         found, at = [], []
+        inside = False
         while begin < end:
             stop = min(end, begin + BLOCK)
             if stop < end:
@@ -102,14 +105,76 @@ def hashes(texts: pa.Array, lower: bool = True, classes: np.ndarray = WORD) -> I
                 gaps = np.flatnonzero(classes[data[begin:stop]] == 0)
                 stop = begin + int(gaps[-1]) + 1 if len(gaps) else stop
             h, first = _tokens(data[begin:stop], starts[i:j] - begin if stop == end and j > i + 1 else np.zeros(0, np.int64), classes)
-            found.append(h)
-            at.append(first + begin)
+            if inside and len(first) and first[0] == 0:
+                # The rest of a token longer than a block: one hash for all of it.
+                found[-1][-1:] = mix(found[-1][-1:] * PRIME + h[:1])
+                h, first = h[1:], first[1:]
+            if len(h):
+                found.append(h)
+                at.append(first + begin)
+            inside = stop < end and classes[data[stop - 1]] != 0
             begin = stop
         words = np.concatenate(found) if found else np.zeros(0, np.uint64)
         where = np.concatenate(at) if at else np.zeros(0, np.int64)
         yield i, words, np.searchsorted(where, starts[i : j + 1])
 
 
+def bags(shingle: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (text, shingle) pairs in order, with their counts."""
+    order = np.lexsort((shingle, doc))
+    s, d = shingle[order], doc[order]
+    new = np.ones(len(s), dtype=bool)
+    new[1:] = (s[1:] != s[:-1]) | (d[1:] != d[:-1])
+    first = np.flatnonzero(new)
+    return s[first], d[first], np.diff(np.append(first, len(s)))
+
+
+def identity(shingle: np.ndarray, doc: np.ndarray, count: np.ndarray, n: int) -> list[np.ndarray]:
+    """128 bits that tell the multisets of ``n`` texts apart, as two columns."""
+    part = [np.zeros(n, np.uint64), np.zeros(n, np.uint64)]
+    for side, salt in zip(part, (1, 2), strict=True):
+        np.add.at(side, doc, mix((shingle ^ np.uint64(salt)) * PRIME) * (2 * count.astype(np.uint64) + np.uint64(1)))
+    return [side.view(np.int64) for side in part]
+
+
+def overlap(left: pa.Array, right: pa.Array, read: Callable[[pa.Array], Iterator[tuple]]) -> np.ndarray:
+    """Weighted Jaccard similarity of text pairs.
+
+    ``read`` gives, a slice of texts at a time, the index of the slice's first
+    text, and its distinct shingles in order with their texts and counts.
+    """
+    out = []
+    pairs = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
+    n = len(left)
+    order = np.arange(2 * n).reshape(2, n).T.ravel()  # the two texts of a pair side by side
+    for start in range(0, n, 64):
+        pick = pa.array(order[2 * start : 2 * (start + 64)])
+        found = [(s, d + i, c) for i, _, s, d, c in read(pairs.take(pick))]
+        shingle, doc, count = (np.concatenate(x) for x in zip(*found, strict=True))
+        pair = doc // 2
+        by = np.lexsort((doc, shingle, pair))
+        shingle, pair, count = shingle[by], pair[by], count[by]
+        same = (shingle[1:] == shingle[:-1]) & (pair[1:] == pair[:-1])
+        m = len(pick) // 2
+        both = np.bincount(pair[1:][same], weights=np.minimum(count[1:], count[:-1])[same], minlength=m)
+        total = np.bincount(pair, weights=count, minlength=m)
+        out.append(np.divide(both, total - both, out=np.zeros(m), where=total > both))
+    return np.concatenate(out) if out else np.zeros(0)
+
+
+def sketch(shingle: np.ndarray, doc: np.ndarray, count: np.ndarray, n: int) -> pa.ListArray:
+    """``SKETCH`` 64-bit numbers for each of ``n`` texts.
+
+    Each occurrence of a shingle flips one bit, so the sketches of two texts
+    differ in at most as many bits as one text has occurrences that the other
+    lacks."""
+    each = np.repeat(np.arange(len(count)), count)
+    time = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+    bit = mix(shingle[each] + (time.astype(np.uint64) + np.uint64(7)) * PRIME) % np.uint64(64 * SKETCH)
+    flips = np.bincount(doc[each] * 64 * SKETCH + bit.astype(np.int64), minlength=n * 64 * SKETCH)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * SKETCH), pa.array(np.packbits((flips & 1).astype(np.uint8)).view(np.int64)))
+
+
 def shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every ``width``-word shingle and the text it belongs to.
 
