@@ -128,5 +128,6 @@ def leaks(
 
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    held = leaks(docs, items, id_col=id_col, **options).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(held, F.col(id_col).eqNullSafe(F.col("_id")), "left_anti")
+    held = leaks(docs, items, id_col=id_col, **options).select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(held, F.col("row").getField(id_col).eqNullSafe(F.col("doc_id")), "left_anti").select("row.*")

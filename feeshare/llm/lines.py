@@ -167,7 +167,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines; null texts stay null."""
-    gone = repeated_lines(docs, id_col, text_col).where("n_repeats > 0").select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains("_repeats", at)), "\n")
-    rows = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    return rows.withColumn(text_col, F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)
+    gone = repeated_lines(docs, id_col, text_col).where("n_repeats > 0").select("doc_id", "repeats")
+    row = F.col("row")
+    text = row.getField(text_col)
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("repeats", at)), "\n")
+    rows = docs.select(F.struct("*").alias("row")).join(gone, row.getField(id_col).eqNullSafe(F.col("doc_id")), "left")
+    new = F.when(F.col("repeats").isNull(), text).otherwise(kept).alias(text_col)
+    return rows.select(*[new if c == text_col else row.getField(c).alias(c) for c in docs.columns])

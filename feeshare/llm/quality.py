@@ -182,7 +182,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", out: str = "score") -> DataFrame:
     """``docs`` with the probability of good quality in ``out``.
 
-    A null text scores as an empty one.  Rows and other columns stay as they are.
+    A null text scores as an empty one.  Rows and other columns stay as they are;
+    a column named ``out`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
