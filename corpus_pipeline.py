@@ -16,36 +16,47 @@ from feeshare.sources.workspace import materialize
 SHARDS = 40
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, stored so that every use sees the same numbers."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def spare(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that is no column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number, stored so that every use sees the same one, and its column."""
+    row = spare(docs, "_row")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely of bad quality than of good."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_quality(docs, model, out="_quality").where("_quality >= 0.5").drop("_quality")
+    score = spare(docs, "_quality")
+    return quality.with_quality(docs, model, out=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near copies: the smallest id's, a null one's last."""
-    rows = numbered(docs)
-    groups = near_copies.near_copy_groups(rows, id_col="_row").select("_row", "group_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, row = numbered(docs)
+    groups = near_copies.near_copy_groups(rows, id_col=row).select(row, "group_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("group_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return decontamination.without_leaks(numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_row").select(*docs.columns)
+    rows, row = numbered(docs)
+    return decontamination.without_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=row).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    rows = numbered(docs)
-    plan = mixing.mixed(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "passes").where("passes > 0")
-    return rows.join(plan, "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*docs.columns)
+    rows, row = numbered(docs)
+    readings = mixing.mixed(rows.withColumn("doc_id", F.col(row))).select(F.col("doc_id").alias(row), F.explode("positions")).select(row)
+    return rows.join(readings, row).select(*docs.columns)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
