@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from feeshare.sources.workspace import materialize
 UNIT = 1_000_000_000
 LEAST_DOCUMENTS = 3
 TOP = 200
+# Distinct terms that a task holds before it passes their counts on.
+HELD = 1_000_000
+# A document counts this much beside the occurrences in the same number.
+DOCUMENT = 1 << 40
 
 _LETTERS = re.compile(rb"[A-Za-z\x80-\xff]")
 TERMS = bytes(ord(chr(b).lower()) if b < 128 and _LETTERS.match(bytes([b])) else b if b >= 128 else 32 for b in range(256))
@@ -36,34 +41,33 @@ COUNTS = "lang string, source string, term string, n long, docs long"
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents per language, source and term; a row without a
     term for every group."""
-    occurs: dict[tuple, Counter] = {}
-    docs: dict[tuple, Counter] = {}
-
-    def flush() -> pa.RecordBatch:
-        rows = [(*group, term.decode(), n, docs[group][term]) for group, terms in occurs.items() for term, n in terms.items()]
-        rows += [(*group, None, 0, 0) for group in occurs]
-        occurs.clear()
-        docs.clear()
-        types = [pa.string()] * 3 + [pa.int64()] * 2
-        columns = zip(*rows, strict=True) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["lang", "source", "term", "n", "docs"])
-
-    held = 0
+    held: dict[tuple, Counter] = {}
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for (lang, source), total in held.items():
+            size = len(total)
+            both = np.fromiter(total.values(), np.int64, size)
+            terms = pa.array(list(total), pa.binary()).cast(pa.string())
+            columns = [pa.repeat(lang, size + 1), pa.repeat(source, size + 1), pa.concat_arrays([terms, pa.nulls(1, pa.string())])]
+            columns += [pa.array(np.append(x, 0)) for x in (both % DOCUMENT, both // DOCUMENT)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "docs"])
+        held.clear()
+
+    size = 0
     for batch in batches:
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            group = (lang, source)
-            total, seen = occurs.setdefault(group, Counter()), docs.setdefault(group, Counter())
+            total = held.setdefault((lang, source), Counter())
             before = len(total)
             found: Counter = Counter()
             for piece in tokens.pieces(text.encode(), _GAP):
                 found.update(piece.translate(TERMS).split())
             total.update(found)
-            seen.update(found.keys())
-            held += len(total) - before
-            if held >= tokens.HELD:
-                yield flush()
-                held = 0
-    yield flush()
+            total.update(dict.fromkeys(found, DOCUMENT))
+            size += len(total) - before
+            if size >= HELD:
+                yield from flush()
+                size = 0
+    yield from flush()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
