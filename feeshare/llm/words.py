@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 # 64-bit numbers in a sketch.
-SKETCH = 8
+SKETCH = 32
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(PRIME), -1, 1 << 64))
 
