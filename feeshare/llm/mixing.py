@@ -87,9 +87,9 @@ def scheduled(docs: DataFrame, sources: DataFrame, id_col: str = "doc_id", sourc
     )
 
 
-def training_order(schedule: DataFrame) -> DataFrame:
-    """One row for each reading of a document, sorted in ranges of ``position``."""
-    return schedule.select("doc_id", "source", "size", F.explode("positions").alias("position")).orderBy("position", "doc_id")
+def training_order(rows: DataFrame, position: str = "position", id_col: str = "doc_id") -> DataFrame:
+    """``rows`` sorted in ranges of ``position``, ties by id; rows that are never read come last."""
+    return rows.orderBy(F.col(position).asc_nulls_last(), id_col)
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), seed: int = 0) -> DataFrame:

@@ -47,10 +47,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a curriculum over its sources reads."""
-    mix = mixing.mixed(_table(spark, folder, "documents"))
-    first = F.get("positions", F.lit(0)).alias("position")
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "passes", first)
+    """How many words of every document a curriculum over its sources reads, and
+    when, in the order of first readings."""
+    mix = mixing.mixed(_table(spark, folder, "documents")).withColumn("position", F.get("positions", F.lit(0)))
+    taken = (F.col("size") * F.col("passes")).alias("taken")
+    return mixing.training_order(mix).select("doc_id", "size", "source_size", "target", taken, "passes", "position", "positions")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

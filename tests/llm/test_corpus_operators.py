@@ -116,6 +116,29 @@ def test_mix_stays_within_three_passes(odd_docs):
     assert len(rows) == odd_docs.count() and all(0 <= r.passes <= 3 for r in rows)
 
 
+def test_readings_follow_the_curriculum(spark):
+    rng = random.Random(6)
+    sources = ["a"] * 300 + ["b"] * 100 + [None] * 20
+    docs = spark.createDataFrame([(i, s, "w " * rng.randrange(30)) for i, s in enumerate(sources)], DOCS)
+    rows = mixing.training_order(mixing.mixed(docs).withColumn("position", F.get("positions", F.lit(0)))).collect()
+    read = [r.position for r in rows if r.position is not None]
+    assert read == sorted(read) and all(r.position is None for r in rows[len(read):])
+    total = sum(r.size for r in rows)
+    size = {s: sum(r.size for r in rows if r.source == s) for s in ("a", "b", None)}
+    full = 3 * size[None]  # Its weight asks for more than three passes.
+    want = {"a": (total - full) * 5 / 7, "b": (total - full) * 2 / 7, None: full}
+    for (source, target), weight in zip(want.items(), (5 / 8, 2 / 8, 1 / 8)):
+        mine = [r for r in rows if r.source == source]
+        assert all(abs(r.target - target) < 1e-6 for r in mine)
+        start, end, done = 0.5 + weight, 1.5 - weight, 0
+        for at, words in sorted((p, r.size) for r in mine for p in r.positions):
+            if words:
+                due = target * (start * at + (end - start) * at * at / 2) / ((start + end) / 2)
+                assert abs(due - done - words / 2) < 1e-6
+            done += words
+        assert abs(done - target) <= 15
+
+
 def test_near_copies_share_a_group(spark):
     rng = random.Random(2)
     words = [["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(200)] for _ in range(3)]
