@@ -53,10 +53,12 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
+    """Repeat or leave out documents until the sources have their target weights,
+    in the order of training."""
     rows, row = numbered(docs)
-    readings = mixing.mixed(rows.withColumn("doc_id", F.col(row))).select(F.col("doc_id").alias(row), F.explode("positions")).select(row)
-    return rows.join(readings, row).select(*docs.columns)
+    position = spare(rows, "_position")
+    readings = mixing.mixed(rows.withColumn("doc_id", F.col(row))).select(F.col("doc_id").alias(row), F.explode("positions").alias(position))
+    return mixing.training_order(rows.join(readings, row), position, row).select(*docs.columns)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
