@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeshare.functions.addresses import normalized
 from feeshare.functions.rows import comparable_row
 from feeshare.sources.ledger import in_range
 
@@ -146,6 +147,29 @@ def audit_fee_conservation(fees: DataFrame, block_fees: DataFrame, tolerance: in
     )
 
 
+def audit_allocations(listed: DataFrame, expected: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Findings of a published allocation list against calculated allocations.
+
+    ``listed`` has ``contract``, in any spelling, and ``allocation`` in ETH, as
+    text; ``expected`` has ``contract`` and ``allocation_eth``.  A contract's first
+    finding counts: ``unexpected``, ``missing``, ``repeated`` or ``wrong_amount``
+    (off by more than a relative ``tolerance``, or not a number).  Lines without a
+    valid address are left out.
+    """
+    lines = listed.select(normalized("contract").alias("contract"), F.expr("try_cast(allocation AS double)").alias("eth")).where("contract IS NOT NULL")
+    published = lines.groupBy("contract").agg(F.sum("eth").alias("published_eth"), F.count(F.lit(1)).alias("lines"))
+    wanted = expected.where("contract IS NOT NULL").select("contract", F.col("allocation_eth").alias("expected_eth"))
+    close = F.abs(F.col("published_eth") - F.col("expected_eth")) <= tolerance * F.abs("expected_eth")
+    finding = (
+        F.when(F.col("expected_eth").isNull(), "unexpected")
+        .when(F.col("lines").isNull(), "missing")
+        .when(F.col("lines") > 1, "repeated")
+        .when(~F.coalesce(close, F.lit(False)), "wrong_amount")
+    )
+    found = published.join(wanted, "contract", "full").withColumn("finding", finding)
+    return found.where("finding IS NOT NULL").select("contract", "finding", "published_eth", "expected_eth")
+
+
 def failed_blocks(spark: SparkSession, outcomes: DataFrame, start: int, end: int, batch: int = 100) -> DataFrame:
     """Blocks of ``[start, end]`` without a valid fetch, with their batch.
 

@@ -21,6 +21,8 @@ EXCLUSIVE_COLUMNS = ["trace_id", "block_number", "tx_hash", "trace_type", "calle
 
 
 TX = "_tx"
+# Marks calls whose step count is not recorded.
+UNCOUNTED = "_uncounted"
 
 
 def prepared_by_transaction(scanned: DataFrame) -> DataFrame:
@@ -54,6 +56,7 @@ def prepared_by_transaction(scanned: DataFrame) -> DataFrame:
         normalized("lo.contract").alias("contract"),
         "lo.function",
         F.coalesce(F.col("lo.steps"), F.lit(0)).cast("bigint").alias("steps"),
+        F.col("lo.steps").isNull().alias(UNCOUNTED),
     )
 
 
@@ -193,6 +196,58 @@ def own_steps_by_transaction(prepared: DataFrame) -> DataFrame:
     )
 
 
+def own_steps_across_gaps(prepared: DataFrame) -> DataFrame:
+    """Own steps as recorded and as they would be if no call were missing.
+
+    A missing call, or one without a step count, is a gap: its callees' steps
+    were counted by the nearest counted call above it, from which
+    ``corrected_steps`` subtracts them.  Gaps themselves get 0.  No call is
+    above a validation or fee call.  Takes ``prepared_by_transaction`` rows
+    and looks every ancestor up inside its transaction, without a shuffle.
+    """
+    p, size = F.col("path"), F.size("path")
+    removed = lambda i: F.slice(p, i + 1, F.greatest(size - i, F.lit(0)))
+    kept = F.filter(
+        F.sequence(F.lit(2), F.greatest(size - 1, F.lit(2))),
+        lambda i: (i < size) & ~F.arrays_overlap(removed(i), F.array(*map(F.lit, paths.DETACHED_SEGMENTS))),
+    )
+    above = F.transform(kept, lambda i: F.struct(F.array_join(F.slice(p, 1, i), paths.SEPARATOR).alias("key"), i.alias("i")))
+    carried = ["block_number", "contract", "steps", UNCOUNTED, "path"]
+    records = _look_up_in_transaction(prepared, above, carried)
+    counted = F.max((F.col("_self") & ~F.col(UNCOUNTED)).cast("int")).over(Window.partitionBy(TX, "_key")) == 1
+    asked = ~F.col("_self")
+    calls = (
+        records.withColumn("_counted", counted)
+        .groupBy(TX, "trace_id")
+        .agg(
+            *[F.first(c).alias(c) for c in carried],
+            F.max(F.when(asked & F.col("_counted"), F.struct("_entry.i", "_key")))["_key"].alias("_holder"),
+        )
+    )
+    none = F.lit(0).cast("bigint")
+    me = F.struct("block_number", "contract", "steps", UNCOUNTED)
+    role = lambda key, call, child, held: F.struct(key.alias("key"), call.alias("call"), child.alias("child"), held.alias("held"))
+    nobody = F.lit(None).cast(calls.select(me.alias("c")).schema["c"].dataType)
+    roles = F.array(
+        role(F.col("trace_id"), me, none, none),
+        role(F.when(paths.links_to_parent(p), paths.candidate_parent(p)), nobody, F.col("steps"), none),
+        role(F.col("_holder"), nobody, none, F.col("steps")),
+    )
+    per_call = (
+        calls.select(TX, F.explode(F.filter(roles, lambda r: r["key"].isNotNull())).alias("r"))
+        .groupBy(TX, F.col("r.key").alias("trace_id"))
+        .agg(F.first("r.call", ignorenulls=True).alias("call"), F.sum("r.child").alias("_children"), F.sum("r.held").alias("_held"))
+        .where(F.col("call").isNotNull())
+    )
+    return per_call.select(
+        "trace_id",
+        "call.block_number",
+        "call.contract",
+        (F.col("call.steps") - F.col("_children")).cast("bigint").alias("individual_steps"),
+        F.when(F.col(f"call.{UNCOUNTED}"), none).otherwise(F.col("call.steps") - F.col("_held")).cast("bigint").alias("corrected_steps"),
+    )
+
+
 def orphan_calls(prepared: DataFrame) -> DataFrame:
     """Calls whose candidate parent is not a prepared call."""
     records = _parent_lookup(prepared, ["block_number", "contract", "steps"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feeshare.functions.addresses import normalized, padded
 from feeshare.functions.gas import GAS_PER_DIFF, GAS_PER_STEP
 from feeshare.functions.ranking import global_positions
-from feeshare.operators import attribution, audits, calltree, insights, labels, months, transactions
+from feeshare.operators import attribution, audits, calltree, dependencies, insights, labels, months, transactions
 from feeshare.plans import loads
 from feeshare.plans.ledger import Ledger
 from feeshare.sources import ledger as src
@@ -288,6 +288,18 @@ def payout_corrections(spark: SparkSession, folder: str, rate: float = 0.10, lea
     return Ledger(spark, folder).fetch_corrections(rate, least_eth)
 
 
+def call_gap_corrections(spark: SparkSession, folder: str, least_eth: float = 1e-8) -> DataFrame:
+    """Contracts whose fee is off because calls or step counts are missing."""
+    return Ledger(spark, folder).gap_corrections(least_eth)
+
+
+def verify_published_allocations(spark: SparkSession, folder: str, published: str, rate: float = 0.10, minimum: float = 0.000135) -> DataFrame:
+    """Contracts whose line in the allocation list at ``published``, a headed CSV
+    with ``contract`` and ``allocation`` in ETH, is not what the ledger gives."""
+    listed = read_lookup_csv_file(spark, published, ("contract", "allocation"))
+    return audits.audit_allocations(listed, payout_allocations(spark, folder, rate, minimum))
+
+
 # Labels --------------------------------------------------------------------
 
 def _candidates(ledger: Ledger, n: int = DEFAULT_LABEL_N) -> DataFrame:
@@ -437,6 +449,11 @@ def caller_contract_edges(spark: SparkSession, folder: str) -> DataFrame:
     return insights.caller_contract_edges(Ledger(spark, folder).exclusive)
 
 
+def contract_dependency_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How much other contracts build on each contract, directly or through others."""
+    return dependencies.dependency_rank(insights.caller_contract_edges(Ledger(spark, folder).exclusive))
+
+
 def address_spelling_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses written in more than one way across calls and storage diffs."""
     ledger = Ledger(spark, folder)

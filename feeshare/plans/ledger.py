@@ -222,6 +222,19 @@ class Ledger:
         before, after = self.cells_of(there(steps), there(first)), self.cells_of(there(steps), there(now))
         return corrections.fee_corrections(self.cells_of(steps, now), before, after, ("published_eth", "corrected_eth"), least_eth, rate)
 
+    def gap_corrections(self, least_eth: float) -> DataFrame:
+        """Fees by the recorded own steps against those with gaps in the call trees closed."""
+        own = calltree.own_steps_across_gaps(self.prepared_by_transaction).groupBy("block_number", "contract")
+        sums = own.agg(F.sum("individual_steps").cast("bigint").alias("recorded"), F.sum("corrected_steps").cast("bigint").alias("corrected"))
+        sums = self._kept(sums, "steps-across-gaps")
+        counts = self._kept(self.storage_counts, "storage-counts")
+        changed = sums.where("recorded <> corrected").select("block_number").distinct()
+        there = lambda df: df.join(changed, "block_number", "left_semi")
+        steps = lambda name: sums.select("block_number", "contract", F.col(name).alias("steps_per_contract"))
+        before, after = (self.cells_of(there(steps(name)), there(counts)) for name in ("recorded", "corrected"))
+        names = ("reported_eth", "corrected_eth")
+        return corrections.fee_corrections(self.cells_of(steps("recorded"), counts), before, after, names, least_eth, known="before")
+
     @cached_property
     def fee_cells_by_transaction(self) -> DataFrame:
         """The fee of every transaction; its calls are written once."""

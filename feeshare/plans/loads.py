@@ -167,7 +167,11 @@ def storage_diffs_load(
     stage.replace_blocks(spark, chosen, ws.state_updates, STATE_UPDATES, start, end)
     updates = src.in_range(stage.read_stage(spark, ws.state_updates, STATE_UPDATES), start, end)
     stage.replace_blocks(spark, metering.count_storage_writes(updates), ws.storage, schemas.STORAGE_STAGE, start, end)
-    failed = audits.failed_blocks(spark, fetch_outcomes(in_range), start, end, batch)
+    # A block has a valid fetch exactly when an update of it was stored, so nothing is parsed again.
+    fetched = in_range.select("block_number", F.col("payload").isNotNull().alias("fetched"))
+    loaded = updates.select("block_number", F.lit(True).alias("valid"))
+    outcomes = fetched.join(loaded, "block_number", "left").withColumn("valid", F.coalesce("valid", F.lit(False)))
+    failed = audits.failed_blocks(spark, outcomes, start, end, batch)
     stage.replace_blocks(spark, failed, ws.failed_storage_blocks, schemas.FAILED_BLOCKS, start, end)
     return src.in_range(stage.read_stage(spark, ws.storage, schemas.STORAGE_STAGE), start, end)
 
