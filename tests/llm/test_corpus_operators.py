@@ -118,7 +118,7 @@ def test_mix_stays_within_three_passes(odd_docs):
 
 def test_readings_follow_the_curriculum(spark):
     rng = random.Random(6)
-    sources = ["a"] * 300 + ["b"] * 100 + [None] * 20
+    sources = ["a"] * 300 + ["b"] * 100 + [None] * 10
     docs = spark.createDataFrame([(i, s, "w " * rng.randrange(30)) for i, s in enumerate(sources)], DOCS)
     rows = mixing.training_order(mixing.mixed(docs).withColumn("position", F.get("positions", F.lit(0)))).collect()
     read = [r.position for r in rows if r.position is not None]
