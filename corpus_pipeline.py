@@ -7,6 +7,7 @@ several times: stages tell rows apart by numbers of their own.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
+def placed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with each row's place in its file, and that column.  Files are not
+    copied for it; a frame that is no plain read of files is stored first."""
+    place = spare(docs, "_place")
+    at = F.struct("_metadata.file_path", "_metadata.row_index").alias(place)
+    if "_metadata" not in docs.columns:
+        try:
+            return docs.select("*", at), place
+        except AnalysisException:
+            return materialize(docs, "placed").select("*", at), place
+    return numbered(docs)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely of bad quality than of good."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -55,7 +69,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights,
     in the order of training."""
-    rows, row = numbered(docs)
+    rows, row = placed(docs)
     position = spare(rows, "_position")
     readings = mixing.mixed(rows.withColumn("doc_id", F.col(row))).select(F.col("doc_id").alias(row), F.explode("positions").alias(position))
     return mixing.training_order(rows.join(readings, row), position, row).select(*docs.columns)
