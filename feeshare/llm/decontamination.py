@@ -1,8 +1,10 @@
 """Find benchmark items inside documents.
 
-Documents are read through windows of an item's length, placed wherever a
-window could hold the item: where both have a shingle of ``WIDTH`` words at the
-same place.  Windows and items get 128-bit SimHash fingerprints of their words.
+Documents are read through windows of an item's length.  A window can only reach
+the similarity if that share of its places holds shingles of ``WIDTH`` words from
+items of its length, and moving it on to the first such place never makes it less
+similar, so windows start there; the order of an item's parts doesn't matter.
+Windows and items get 128-bit SimHash fingerprints of their words.
 Fingerprints at most ``RADIUS`` bits apart agree on at least one of
 ``RADIUS + 1`` blocks, so an equal join on (length, block, bits) finds all of them,
 and the shingles' exact weighted similarity decides.
@@ -63,6 +65,13 @@ def blocks(*halves: Column) -> Column:
     )
 
 
+def window_starts(places: Column, length: Column, width: int, similarity: float) -> Column:
+    """Those of the sorted ``places`` from which a window holds enough other places."""
+    shingles = F.greatest(length - width + 1, F.lit(1))
+    needed = F.ceil(shingles * F.lit(similarity) - F.lit(1e-9)).cast("int")
+    return F.filter(places, lambda at, i: F.get(places, i + needed - 1) < at + shingles)
+
+
 def runs(words: Column, width: int) -> Column:
     """Every run of ``width`` words as text; a shorter list is one run."""
     at = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
@@ -99,21 +108,24 @@ def leaks(
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = texts.select("doc_id", word_list(F.col("text")).alias("words"))
-    windows = docs.sparkSession.createDataFrame([], found.select("doc_id", F.lit(0).alias("word"), F.lit(0).alias("length")).schema)
+    met = docs.sparkSession.createDataFrame([], found.select("doc_id", F.lit(0).alias("length"), F.lit(0).alias("at")).schema)
     for w in sorted(widths):
-        anchors = known.where(F.col("width") == w).select("length", F.posexplode(shingle_hashes(F.col("words"), w)).alias("place", "shingle"))
+        anchors = known.where(F.col("width") == w).select("length", F.explode(shingle_hashes(F.col("words"), w)).alias("shingle"))
         # Stored, so that Spark knows its size when it chooses how to join it.
         anchors = materialize(anchors.distinct(), "anchors")
         here = found.select("doc_id", F.posexplode(shingle_hashes(F.col("words"), w)).alias("at", "shingle")).join(anchors, "shingle")
-        windows = windows.union(here.select("doc_id", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("word"), "length"))
-    windows = materialize(windows.distinct(), "windows").groupBy("doc_id").agg(F.collect_set(F.struct("word", "length")).alias("windows")).withColumnRenamed("doc_id", "_id")
+        met = met.union(here.select("doc_id", "length", "at"))
+    starts = met.groupBy("doc_id", "length").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    starts = starts.withColumn("starts", window_starts(F.col("places"), F.col("length"), width, similarity)).where(F.size("starts") > 0)
+    windows = materialize(starts.select(F.col("doc_id").alias("_id"), F.struct("length", "starts").alias("w")), "windows").groupBy("_id").agg(F.collect_list("w").alias("windows"))
     views = (
         texts.join(windows, F.col("doc_id").eqNullSafe(F.col("_id")))
         .select("doc_id", word_list(F.col("text")).alias("words"), "windows")
         .select("doc_id", "words", F.explode("windows").alias("w"))
-        .select("doc_id", "w.*", F.slice("words", F.col("w.word") + 1, F.col("w.length")).alias("seen"))
+        .select("doc_id", "words", "w.length", F.explode("w.starts").alias("word"))
+        .select("doc_id", "word", "length", F.slice("words", F.col("word") + 1, F.col("length")).alias("seen"))
     )
-    views = materialize(views.select("doc_id", "word", "length", fingerprints(F.col("seen")).alias("bits2"), runs(F.col("seen"), width).alias("seen")), "views")
+    views = materialize(views.select("doc_id", "word", "length", fingerprints(F.col("seen")).alias("bits2"), "seen"), "views")
 
     halves = lambda name: blocks(F.get(name, F.lit(0)), F.get(name, F.lit(1)))
     index = known.select("item_id", "length", "bits", "runs", F.explode(halves("bits")).alias("block"))
@@ -121,7 +133,7 @@ def leaks(
     apart = sum((F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("bits2", F.lit(k)))) for k in (0, 1)), F.lit(0))
     near = probes.join(index, ["length", "block"]).where(apart <= RADIUS)
     near = near.groupBy("doc_id", "word", "item_id").agg(F.first("seen").alias("seen"), F.first("runs").alias("runs"))
-    checked = near.withColumn("similarity", overlap(F.col("seen"), F.col("runs"))).where(F.col("similarity") >= similarity)
+    checked = near.withColumn("similarity", overlap(runs(F.col("seen"), width), F.col("runs"))).where(F.col("similarity") >= similarity)
     best = F.max_by(F.struct("word", "similarity"), F.struct("similarity", -F.col("word")))
     return checked.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.word", "b.similarity")
 
