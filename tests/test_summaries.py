@@ -129,3 +129,14 @@ def test_scan_keeps_nulls_empty_maps_and_repeated_rows(spark):
     got = src.scan_transactions(spark.createDataFrame(rows, schemas.TXS), 1, 3).collect()
     want = [(b, h, kind, fee, *(used or (None, None))) for chain, b, h, kind, fee, used in rows[:4]]
     assert sorted(map(tuple, got), key=lambda r: r[:2]) == want
+
+
+def test_range_audits_count_the_findings_of_each_audit(spark, odd):
+    found = {f"coverage_{r.table_name}": r.missing_blocks for r in jobs.audit_block_coverage(spark, odd).collect()}
+    repeated = Counter(r.table_name for r in jobs.audit_duplicates(spark, odd).collect())
+    found |= {f"duplicates_{name}": repeated[name] for name in ("traces", "txs", "state_payloads")}
+    found["step_totals"] = sum(not r.matches for r in jobs.audit_step_totals(spark, odd).collect())
+    found["fee_conservation"] = int(not jobs.audit_fee_conservation(spark, odd).first().passed)
+    got = jobs.range_audits(spark, odd).collect()
+    assert {r.check_name: r.findings for r in got} == found and len(got) == 8
+    assert all(r.passed == (r.findings == 0) for r in got) and any(found.values())
