@@ -140,3 +140,24 @@ def test_a_second_copy_of_a_row_is_found(spark, tmp_path):
     assert got == {"steps": (0, 0, 0, True), "storage": (2, 0, 0, True), "final": (3, 1, 1, False)}
     assert [tuple(r) for r in stage.read_table(spark, ws.table("repeated_final")).collect()] == [(1, None, 5, 2)]
     assert audits.repeated_rows(spark.createDataFrame([], usage), "contract").isEmpty()
+
+
+def test_payouts_are_corrected_whatever_the_size_of_partitions(spark):
+    # Made-up blocks whose every third update failed at first; small partitions merge unevenly, as large tables' do.
+    n = 300
+    calls = [(f"{b}_{i}", 100, f"0x{b % 7 + 10 * i:x}") for b in range(1, n + 1) for i in range(1 + b % 3)]
+    fees = [(b, tx(b, 0), 10**18, GAS) for b in range(1, n + 1)]
+    fetches = [(b, b, 0, "cut off" if b % 3 == 0 else builders.state_update({f"0x{b:x}": 1})) for b in range(1, n + 1)]
+    fetches += [(n + b, b, 9, builders.state_update({f"0x{b:x}": 1})) for b in range(3, n + 1, 3)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        frames = builders.traces(spark, calls), builders.txs(spark, fees), builders.payloads(spark, fetches)
+        got = Ledger.from_frames(spark, *frames, materialize=True).fetch_corrections(0.1, 1e-9).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert {f"0x{b:x}" for b in range(3, n + 1, 3)} <= {r.contract for r in got}
+    assert abs(sum(r.correction_eth for r in got)) < 1e-9
