@@ -72,3 +72,8 @@ def test_tree_lookups_stay_inside_the_transaction_shuffle(spark, medium):
     for name in ("call_parents", "orphan_calls", "call_tree_roots", "quarantine_traces"):
         text = plan(getattr(jobs, name)(spark, medium)).split("\n\n")[0]
         assert text.count("Exchange") == 1, name
+
+
+def test_corrections_read_every_table_once(spark, medium):
+    for name in ("call_gap_corrections", "payout_corrections"):
+        assert plan(getattr(jobs, name)(spark, medium)).split("\n\n")[0].count("Scan parquet") == 3, name
