@@ -67,3 +67,18 @@ def test_fee_report_tables_from_stages(spark, medium):
     got = jobs.fee_report_tables(spark, medium, 1, 140)
     want = Ledger(spark, medium, 1, 140).fees_per_contract
     assert_same_rows(rows(got), rows(want))
+
+
+def test_the_rows_of_a_block_share_a_file(spark):
+    # Made-up storage counts.
+    counts = spark.range(4000).select((F.col("id") % 2000 + 1).alias("block_number"), F.hex("id").alias("contract"), F.lit(1).cast("long").alias("updates_per_block"))
+    path = f"{work_folder(spark, 'test-files')}/wide"
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        stage.replace_blocks(spark, counts, path, schemas.STORAGE_STAGE, 1, 2000)
+    finally:
+        spark.conf.unset(merging)
+    placed = stage.read_stage(spark, path, schemas.STORAGE_STAGE).withColumn("file", F.input_file_name())
+    assert placed.groupBy("block_number").agg(F.countDistinct("file").alias("n")).where("n > 1").isEmpty()
+    assert placed.select("file").distinct().count() > 1
