@@ -24,6 +24,7 @@ from feeshare.sources import schemas, stage
 from feeshare.sources.lookup_csv import read_lookup_csv, write_lookup_csv
 from feeshare.sources.report_csv import export_report_csv
 from feeshare.sources.state_updates import block_state_updates, fetch_outcomes
+from feeshare.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -228,9 +229,10 @@ def fee_report_tables(
     tables and the transactions, each replacing its previous version, and
     return fees per contract.
 
-    Every table is read back before the next one is built, so each step
-    starts from materialized input and a lost executor never recomputes the
-    chain from the raw tables.
+    Charges per block and usage with its block's totals are written once, and
+    the tables that share their columns are taken from them.  So each step starts
+    from materialized input and a lost executor never recomputes the chain from
+    the raw tables.
     """
     steps = src.in_range(stage.read_stage(spark, ws.steps, schemas.STEP_STAGE), start, end)
     counts = src.in_range(stage.read_stage(spark, ws.storage, schemas.STORAGE_STAGE), start, end)
@@ -239,13 +241,18 @@ def fee_report_tables(
     def keep(name: str, df: DataFrame) -> DataFrame:
         return stage.replace_table(df, ws.table(name))
 
-    fees = keep("block_fee", metering.block_fees(transactions))
-    gas = keep("builtin_gas_per_block", metering.builtin_gas_per_block(metering.flatten_builtins(transactions)))
+    charges = materialize(metering.block_charges(transactions), "block-charges")
+    keep("block_fee", charges.select("block_number", "block_fee"))
+    keep("builtin_gas_per_block", charges.where("has_builtins").select("block_number", "builtin_gas"))
     diffs = keep("diffs_per_contract_per_block", metering.diffs_per_contract_block(counts))
     step_totals = keep("steps_per_contract_per_block", metering.steps_per_contract_block(steps))
-    merged = keep("join_steps_and_diffs", attribution.merge_usage(step_totals, diffs))
-    final = keep("final", attribution.block_usage(merged, fees))
-    shares = attribution.contract_shares(attribution.resource_shares(final.join(gas, "block_number"), gas_per_step, gas_per_diff))
+    merged = attribution.merge_usage(step_totals, diffs, summed=True)
+    usage = materialize(attribution.block_usage(merged, charges, "left"), "charged-usage")
+    keep("join_steps_and_diffs", usage.select(*merged.columns))
+    # The mark is null in blocks without transactions.
+    keep("final", usage.where("has_builtins IS NOT NULL").drop("builtin_gas", "has_builtins"))
+    priced = usage.where("has_builtins").drop("has_builtins")
+    shares = attribution.contract_shares(attribution.resource_shares(priced, gas_per_step, gas_per_diff))
     proportions = keep("final_proportions", shares)
     cells = attribution.fees_per_contract_block(proportions, gas_per_step, gas_per_diff)
     return keep("final_fee_amounts_divided", attribution.fees_per_contract(cells))
