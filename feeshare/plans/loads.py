@@ -138,7 +138,10 @@ def exclusive_steps_load(
     scanned = src.scan_traces(traces, start, end)
     rows = calltree.exclusive_steps(calltree.prepared_by_transaction(scanned)).select(*schemas.STEP_STAGE.fieldNames())
     stage.replace_blocks(spark, rows, ws.steps, schemas.STEP_STAGE, start, end)
-    stage.replace_blocks(spark, calltree.quarantine_traces(scanned), ws.quarantine, QUARANTINE, start, end)
+    loaded = src.in_range(stage.read_stage(spark, ws.steps, schemas.STEP_STAGE), start, end)
+    left_out = materialize(calltree.transactions_left_out(scanned, loaded), "left-out")
+    doubtful = calltree.doubtful_calls(scanned, left_out)
+    stage.replace_blocks(spark, calltree.quarantine_traces(doubtful), ws.quarantine, QUARANTINE, start, end)
     refused = src.in_range(stage.read_stage(spark, ws.quarantine, QUARANTINE), start, end)
     batch_start = _batch_bounds(start, batch)
     failed = refused.select("block_number").distinct().select(
@@ -148,7 +151,7 @@ def exclusive_steps_load(
         F.lit("refused_calls").alias("reason"),
     )
     stage.replace_blocks(spark, failed, ws.failed_step_blocks, schemas.FAILED_BLOCKS, start, end)
-    return src.in_range(stage.read_stage(spark, ws.steps, schemas.STEP_STAGE), start, end)
+    return loaded
 
 
 # State updates --------------------------------------------------------------
