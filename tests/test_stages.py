@@ -82,3 +82,12 @@ def test_the_rows_of_a_block_share_a_file(spark):
     placed = stage.read_stage(spark, path, schemas.STORAGE_STAGE).withColumn("file", F.input_file_name())
     assert placed.groupBy("block_number").agg(F.countDistinct("file").alias("n")).where("n > 1").isEmpty()
     assert placed.select("file").distinct().count() > 1
+
+
+def test_narrow_buckets_have_one_file_each(spark):
+    # Made-up storage counts, in a folder whose name holds pattern characters.
+    counts = spark.range(4000).select((F.col("id") + 1).alias("block_number"), F.hex("id").alias("contract"), F.lit(1).cast("long").alias("updates_per_block"))
+    path = f"{work_folder(spark, 'test-files')}/a{{b}}"
+    stage.replace_blocks(spark, counts, path, schemas.STORAGE_STAGE, 1, 4000, bucket_width=1000)
+    assert len(stage.read_stage(spark, path, schemas.STORAGE_STAGE).inputFiles()) == 4
+    assert stage.read_stage(spark, path, schemas.STORAGE_STAGE, [1, 3]).count() == 2000
